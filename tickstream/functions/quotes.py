@@ -47,14 +47,14 @@ def element_texts(text: Column) -> Column:
     return F.from_json(text, T.ArrayType(T.StringType()), JSON_OPTIONS)
 
 
-def first_quote(text: Column) -> Column:
+def first_quote(text: Column, typed: Column) -> Column:
     """Element 0 of a usable message as a quote struct, else null.
 
     Usable means: a complete JSON array whose first element is an object.
-    The typed parse handles the common case in one pass; the fallback parses
-    element 0 again for arrays that mix objects with other values.
+    ``typed`` is :func:`quote_array` of ``text``, computed once beforehand.
+    It covers the common case in one parse; the fallback parses element 0
+    again only for arrays that mix objects with other values.
     """
-    typed = quote_array(text)
     first_text = F.get(element_texts(text), 0)
     fallback = F.when(
         F.regexp_like(first_text, F.lit(r"^\s*\{")),

@@ -88,7 +88,7 @@ def merge_history(stored: DataFrame, history_rows: DataFrame) -> DataFrame:
 
 def key_conflicts(history_rows: DataFrame) -> DataFrame:
     """Keys written by two or more distinct records, with the winning price."""
-    writes = as_writes(history_rows).dropDuplicates(["src_topic", "src_partition", "src_offset"])
+    writes = as_writes(history_rows).distinct()
     value = F.struct(F.col("trade_price"))
     return (writes.groupBy(*HISTORY_KEY)
             .agg(F.count(F.lit(1)).alias("writes"),
@@ -161,7 +161,8 @@ class HistoryStore:
         return self
 
     def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
-        out = rows.withColumn("trade_date", F.to_date("trade_time")).select(*STORE_SCHEMA.fieldNames())
+        out = rows.withColumn("trade_date", F.to_date("trade_time")).select(
+            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORE_SCHEMA.fields])
         (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
          .partitionBy("trade_date").parquet(self.location))
 

@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tickstream.functions.quotes import (array_elements, first_quote, format_trade_minute,
                                          format_trade_second, parse_price, parse_trade_time,
-                                         utf8_text)
+                                         quote_array, utf8_text)
 from tickstream.schemas import QUOTE_FIELDS, RECORD_ID, TICK_COLUMNS
 from tickstream.sources.topics import distinct_records
 
@@ -33,9 +33,12 @@ def inspect_quotes(messages: DataFrame) -> DataFrame:
     The parse sits in a generator, so later filters on its fields read the
     generated columns instead of parsing the JSON a second time.
     """
-    text = utf8_text(F.col("value"))
-    parsed = F.struct(first_quote(text).alias("q"), array_elements(text).alias("elements"))
-    return messages.select(*messages.columns, F.inline_outer(F.array(parsed)))
+    cols = messages.columns
+    decoded = (messages.select(*cols, utf8_text(F.col("value")).alias("_text"))
+               .select(*cols, "_text", quote_array(F.col("_text")).alias("_typed")))
+    text, typed = F.col("_text"), F.col("_typed")
+    parsed = F.struct(first_quote(text, typed).alias("q"), array_elements(text).alias("elements"))
+    return decoded.select(*cols, F.inline_outer(F.array(parsed)))
 
 
 def with_tick_fields(inspected: DataFrame) -> DataFrame:

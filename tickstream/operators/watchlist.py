@@ -15,13 +15,14 @@ ADD = "add"
 REMOVE = "remove"
 
 
-def accepted_commands(commands: DataFrame, copies_key: list[str] | None = None) -> DataFrame:
+def accepted_commands(commands: DataFrame) -> DataFrame:
     """Commands that are not refused (empty or missing symbol), each request once.
 
-    Rows sharing ``copies_key`` (by default ``seq``) are copies of one request.
+    Rows repeating a request are equal in every column, so equal rows are
+    dropped (a hash aggregate on the row).
     """
     accepted = commands.filter(F.col("symbol").isNotNull() & (F.col("symbol") != F.lit("")))
-    return accepted.dropDuplicates(copies_key or ["seq"])
+    return accepted.distinct()
 
 
 def last_action(commands: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -35,10 +36,9 @@ def last_action(commands: DataFrame, order: list[str] | None = None) -> DataFram
     return commands.groupBy("symbol").agg(F.max_by("action", key).alias("action"))
 
 
-def current_watchlist(commands: DataFrame, order: list[str] | None = None,
-                      copies_key: list[str] | None = None) -> DataFrame:
+def current_watchlist(commands: DataFrame, order: list[str] | None = None) -> DataFrame:
     """Symbols whose last accepted command is an add."""
-    return (last_action(accepted_commands(commands, copies_key), order)
+    return (last_action(accepted_commands(commands), order)
             .filter(F.col("action") == F.lit(ADD)).select("symbol"))
 
 
@@ -47,18 +47,16 @@ def watchlist_at(commands: DataFrame, at, order: list[str] | None = None) -> Dat
     return current_watchlist(commands.filter(F.col("ts") <= F.lit(at).cast("timestamp")), order)
 
 
-def state_changes(commands: DataFrame, order: list[str] | None = None,
-                  copies_key: list[str] | None = None) -> DataFrame:
+def state_changes(commands: DataFrame, order: list[str] | None = None) -> DataFrame:
     """The accepted commands that change a symbol's state: alternating add, remove."""
     order = order or ["seq"]
     w = Window.partitionBy("symbol").orderBy(*order)
-    return (accepted_commands(commands, copies_key)
+    return (accepted_commands(commands)
             .withColumn("_prev", F.lag("action", 1, REMOVE).over(w))
             .filter(F.col("action") != F.col("_prev")).drop("_prev"))
 
 
-def subscription_intervals(commands: DataFrame, order: list[str] | None = None,
-                           copies_key: list[str] | None = None) -> DataFrame:
+def subscription_intervals(commands: DataFrame, order: list[str] | None = None) -> DataFrame:
     """One row per subscription: ``from_seq, symbol, active_from, active_to``.
 
     The add that makes a symbol watched opens an interval and the next remove
@@ -67,7 +65,7 @@ def subscription_intervals(commands: DataFrame, order: list[str] | None = None,
     """
     order = order or ["seq"]
     w = Window.partitionBy("symbol").orderBy(*order)
-    changes = state_changes(commands, order, copies_key)
+    changes = state_changes(commands, order)
     return (changes.withColumn("active_to", F.lead("ts").over(w))
             .filter(F.col("action") == F.lit(ADD))
             .select(F.col(order[0]).alias("from_seq"), "symbol",

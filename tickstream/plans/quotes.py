@@ -19,14 +19,12 @@ def quote_messages(spark: SparkSession, data_dir: str, topic: str | None = None)
 
 def read_quote_topic(spark: SparkSession, data_dir: str, topic: str = "quotes.live") -> DataFrame:
     """Records of one quote topic, each record once, all columns unchanged."""
-    return read_topic(spark, data_dir, topic=topic, table="quote_messages").dropDuplicates(
-        ["topic", "partition", "offset"])
+    return distinct_records(read_topic(spark, data_dir, topic=topic, table="quote_messages"))
 
 
 def read_average_topic(spark: SparkSession, data_dir: str, topic: str = "averages.symbol") -> DataFrame:
     """Records of one averages topic, each record once, all columns unchanged."""
-    return read_topic(spark, data_dir, topic=topic, table="average_messages").dropDuplicates(
-        ["topic", "partition", "offset"])
+    return distinct_records(read_topic(spark, data_dir, topic=topic, table="average_messages"))
 
 
 def parse_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,19 +99,22 @@ def distinct_records(df: DataFrame) -> DataFrame:
     """One row per record identity ``(topic, partition, offset)``.
 
     Rows sharing an identity are copies of one record (a re-read after a
-    restart), so any of them stands for the record. Hash-partitioned on the
-    identity, which never skews; map-side partial aggregation drops copies
-    that sit in the same task before the shuffle.
+    restart) and every column derived from a record is equal across its
+    copies, so dropping equal rows keeps exactly one row per record. This is
+    planned as a hash aggregate keyed on the row (no sort), partial in every
+    task before the shuffle; the row key includes the record identity, so
+    no key is ever hot.
     """
-    return df.dropDuplicates(RECORD_ID)
+    return df.distinct()
 
 
 def count_copies(df: DataFrame) -> DataFrame:
-    """One row per record with ``copies``, the number of rows carrying it."""
-    others = [c for c in df.columns if c not in RECORD_ID]
-    return (df.groupBy(*RECORD_ID)
-            .agg(*[F.first(c).alias(c) for c in others], F.count(F.lit(1)).alias("copies"))
-            .select(*df.columns, "copies"))
+    """One row per record with ``copies``, the number of rows carrying it.
+
+    Copies are equal in every column, so grouping by the whole row is
+    grouping by the record, as a hash aggregate.
+    """
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
 def relay_to_channel(records: DataFrame, channel: str) -> DataFrame:

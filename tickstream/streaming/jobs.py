@@ -233,7 +233,7 @@ def run_relay(spark: SparkSession, source: StreamSource, channel: str, out_dir:
     run = JobRun(outputs={"channel": f"{out_dir}/channel"})
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.dropDuplicates(RECORD_ID).select(
+        out = batch.distinct().select(
             F.lit(channel).alias("channel"), "partition", "offset", "value")
         if brokers:
             (out.select("value").write.format("kafka").option("kafka.bootstrap.servers", brokers)
@@ -262,7 +262,7 @@ def run_points(spark: SparkSession, source: StreamSource, out_dir: str,
         points = W.filter_watchlist(points, watchlist)
 
     def sink_points(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.dropDuplicates(RECORD_ID), run.outputs["points"], batch_id)
+        sinks.write_batch(batch.distinct(), run.outputs["points"], batch_id)
 
     def sink_rejects(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(S.point_rejects(batch), run.outputs["rejects"], batch_id)
@@ -289,7 +289,7 @@ def run_subscribed_ticks(spark: SparkSession, source: StreamSource, intervals: D
     kept = W.filter_in_ranges(ticks, W.covered_ranges(intervals))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.dropDuplicates(RECORD_ID), run.outputs["ticks"], batch_id)
+        sinks.write_batch(batch.distinct(), run.outputs["ticks"], batch_id)
 
     q = _start(kept.writeStream.foreachBatch(sink), f"{out_dir}/checkpoints/ticks", trigger, every)
     return _finish([q], run, trigger)

@@ -45,5 +45,5 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key across batches (rows of a key are copies)."""
-    return df.drop(BATCH).dropDuplicates(keys)
+    """One row per key across batches: rows of a key are equal copies."""
+    return df.drop(BATCH).distinct()

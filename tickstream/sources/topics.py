@@ -92,7 +92,23 @@ def read_topic(spark: SparkSession, source: str, topic: str | None = None,
     df = df.select(*MESSAGE_COLUMNS)
     if topic is not None:
         df = df.filter(F.col("topic") == F.lit(topic))
-    return df
+    return df if streaming else spread(spark, df)
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all cores when it has fewer splits than the session's parallelism.
+
+    Decoding JSON is the costly step of every quote job and runs where the
+    rows are. A large input has many files and row groups and is left as it
+    is; a table held in one or two row groups would otherwise be decoded by
+    one or two tasks, so its rows are dealt round-robin first.
+    """
+    try:
+        splits = df.rdd.getNumPartitions()
+        cores = spark.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def distinct_records(df: DataFrame) -> DataFrame:

@@ -83,7 +83,7 @@ def _trigger(spark: SparkSession, data_dir: str, name: str, by_symbol: bool) ->
 
 
 def stream_symbol_average_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-symbol average of each processing-time micro-batch, as the original job runs."""
+    """Per-symbol average of each processing-time micro-batch (5-second trigger)."""
     return _trigger(spark, data_dir, "symbol-average-trigger", True)
 
 

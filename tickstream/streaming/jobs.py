@@ -152,7 +152,7 @@ def run_trigger_average(spark: SparkSession, source: StreamSource, out_dir: str,
                         every: str = "5 seconds", by_symbol: bool = True,
                         target_topic: str | None = "averages.symbol", brokers: str | None = None,
                         trigger: str | None = None) -> JobRun:
-    """Average each processing-time micro-batch as a whole, as the original job does.
+    """Average each processing-time micro-batch as a whole.
 
     Every non-empty batch publishes one record (overall) or one per symbol
     present, stamped with the batch's processing time. Results are not

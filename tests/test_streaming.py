@@ -99,3 +99,8 @@ def _brute_series(spark, data_dir, limit=100):
 def test_live_series_matches_brute_force(spark, sf001):
     got = {r.symbol: [(p.x, p.y) for p in r.points] for r in PSt.stream_series(spark, sf001).collect()}
     assert got == _brute_series(spark, sf001)
+
+
+def test_live_poller_replay_equals_batch_replay(spark, sf0001):
+    cols = ["symbol", "poll_time", "value"]
+    assert _rows(PSt.stream_watch_feed(spark, sf0001), cols) == _rows(PSt.watch_feed_job(spark, sf0001), cols)

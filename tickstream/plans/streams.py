@@ -197,6 +197,20 @@ def watch_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{out}/quotes").select("symbol", "poll_time", "value")
 
 
+def stream_watch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live poller replayed over the command stream, then flushed to the end of the period."""
+    from tickstream.plans.watchlist import POLL_UNTIL
+
+    out = new_work_dir(spark, "stream-watch-feed")
+    ticks = Q.to_ticks(read_topic(spark, data_dir, table="quote_messages"), distinct=False)
+    run = J.run_watch_feed(spark, J.command_stream(spark, data_dir), ticks, out, trigger=AVAILABLE)
+    log_rows = sinks.read_batches(spark, run.outputs["log"])
+    if log_rows is not None:
+        last = log_rows.agg(F.max("ts")).first()[0]
+        J.emit_polls(spark, run.outputs["log"], ticks, last, POLL_UNTIL, run.outputs["records"], 1 << 40)
+    return sinks.read_batches(spark, run.outputs["records"]).drop(sinks.BATCH)
+
+
 def watch_to_chart_job(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Sample watched symbols each second, average per 5 seconds and chart the newest averages."""
     out = new_work_dir(spark, "watch-to-chart")

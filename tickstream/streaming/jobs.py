@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickstream.functions.quotes import epoch_seconds
@@ -325,3 +326,60 @@ def read_watchlist(spark: SparkSession, run: JobRun) -> DataFrame:
 
 def command_stream(spark: SparkSession, data_dir: str, table: str = "watch_commands") -> DataFrame:
     return stream_table(spark, data_dir, table, COMMAND_SCHEMA)
+
+
+# ---------------------------------------------------------------- live poller
+
+
+def _feed_records(samples: DataFrame) -> DataFrame:
+    """Samples as live-form quote records stamped with their poll time."""
+    return Q.encode_live_quotes(
+        samples.select(F.lit("quotes.live").alias("topic"), F.lit(0).alias("partition"),
+                       F.lit(None).cast("long").alias("offset"), "symbol", "price", "trade_time",
+                       "poll_time"),
+        keep=["symbol", "poll_time"]).select("symbol", "poll_time", "value")
+
+
+def emit_polls(spark: SparkSession, log_dir: str, ticks: DataFrame, after, until,
+               out_dir: str, batch_id: int, every_seconds: float = 1.0) -> None:
+    """Write the poller's records for poll times in ``(after, until)`` under ``batch_id``.
+
+    Subscriptions come from the whole command log written so far, so a
+    command logged late still shapes the polls that follow it.
+    """
+    from tickstream.operators import sampling as P
+
+    log_schema = T.StructType(COMMAND_SCHEMA.fields + [T.StructField(sinks.BATCH, T.LongType())])
+    log_rows = sinks.read_batches(spark, log_dir, log_schema)
+    commands = log_rows.drop(sinks.BATCH)
+    samples = P.sample_quotes(ticks, W.subscription_intervals(commands), every_seconds, until)
+    if after is not None:
+        samples = samples.filter(F.col("poll_time") > F.lit(after).cast("timestamp"))
+    sinks.write_batch(_feed_records(samples), out_dir, batch_id)
+
+
+def run_watch_feed(spark: SparkSession, commands: DataFrame, ticks: DataFrame, out_dir: str,
+                   trigger: str | None = None, every: str = "5 seconds") -> JobRun:
+    """Replay the live poller over a command stream.
+
+    Each micro-batch logs its accepted commands, then emits the polls up to
+    the latest command time seen so far (the replay clock), starting after
+    the previous batch's clock. Refused commands (empty symbol) never reach
+    the log.
+    """
+    run = JobRun(outputs={"log": f"{out_dir}/commands", "records": f"{out_dir}/records"})
+    accepted = commands.filter(F.col("symbol").isNotNull() & (F.col("symbol") != F.lit("")))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        sinks.write_batch(batch.distinct(), run.outputs["log"], batch_id)
+        log_rows = sinks.read_batches(spark, run.outputs["log"])
+        clocks = (log_rows.groupBy(F.col(sinks.BATCH) < F.lit(batch_id))
+                  .agg(F.max("ts").alias("clock")).collect())
+        before = [r.clock for r in clocks if r[0]]
+        now = max([r.clock for r in clocks if r.clock is not None], default=None)
+        if now is not None:
+            emit_polls(spark, run.outputs["log"], ticks, before[0] if before else None, now,
+                       run.outputs["records"], batch_id)
+
+    q = _start(accepted.writeStream.foreachBatch(sink), f"{out_dir}/checkpoints/feed", trigger, every)
+    return _finish([q], run, trigger)

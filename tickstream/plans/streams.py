@@ -31,7 +31,8 @@ AVAILABLE = "available"
 
 
 def _quotes(data_dir: str) -> J.StreamSource:
-    return J.StreamSource(data_dir, table="quote_messages")
+    # The stored table is one file: every micro-batch is dealt over all cores before decoding.
+    return J.StreamSource(data_dir, table="quote_messages", spread=True)
 
 
 def _averages(data_dir: str, topic: str = DEFAULT_CHANNEL) -> J.StreamSource:

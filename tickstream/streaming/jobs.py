@@ -26,7 +26,7 @@ from tickstream.operators import quotes as Q
 from tickstream.operators import series as S
 from tickstream.operators import watchlist as W
 from tickstream.schemas import COMMAND_SCHEMA, RECORD_ID
-from tickstream.sources.topics import read_topic, stream_table
+from tickstream.sources.topics import read_topic, spread, stream_table
 from tickstream.streaming import sinks
 
 log = logging.getLogger("tickstream.streaming")
@@ -41,12 +41,19 @@ class StreamSource:
     topic: str | None = None
     brokers: str | None = None
     max_files_per_trigger: int | None = None
+    spread: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The record stream; with ``spread``, each micro-batch is dealt over all cores.
+
+        Spreading suits folders whose micro-batches hold one or a few files,
+        where decoding would otherwise run in as many tasks as files.
+        """
         if self.brokers:
             return read_topic(spark, "kafka", topic=self.topic, streaming=True, brokers=self.brokers)
-        return read_topic(spark, self.location, topic=self.topic, table=self.table, streaming=True,
-                          max_files_per_trigger=self.max_files_per_trigger)
+        df = read_topic(spark, self.location, topic=self.topic, table=self.table, streaming=True,
+                        max_files_per_trigger=self.max_files_per_trigger)
+        return df.repartition(spark.sparkContext.defaultParallelism) if self.spread else df
 
 
 @dataclass
@@ -162,7 +169,7 @@ def run_trigger_average(spark: SparkSession, source: StreamSource, out_dir: str,
     run = JobRun(outputs={"results": f"{out_dir}/results", "topic": f"{out_dir}/topic"})
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ticks = Q.to_ticks(batch, distinct=True).filter(F.col("price").isNotNull())
+        ticks = Q.to_ticks(spread(spark, batch), distinct=True).filter(F.col("price").isNotNull())
         keys = ["symbol"] if by_symbol else []
         stamp = epoch_seconds(F.current_timestamp())
         agg = (ticks.groupBy(*keys).agg(F.count("price").alias("n"), F.avg("price").alias("average"))
@@ -189,7 +196,7 @@ def run_rejects_query(spark: SparkSession, source: StreamSource, folder: str, ch
     """Append each micro-batch's rejected records (raw bytes and reason) to ``folder``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(Q.quote_rejects(batch, checks), folder, batch_id)
+        sinks.write_batch(Q.quote_rejects(spread(spark, batch), checks), folder, batch_id)
 
     return _start(source.read(spark).writeStream.foreachBatch(sink), checkpoint, trigger, every)
 
@@ -216,7 +223,7 @@ def run_history_storage(spark: SparkSession, source: StreamSource, store: H.Hist
     run = JobRun(outputs={"history": store.location, "rejects": quarantine})
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ticks, rejects = Q.split_invalid(batch, Q.HISTORY_REASONS)
+        ticks, rejects = Q.split_invalid(spread(spark, batch), Q.HISTORY_REASONS)
         sinks.write_batch(rejects, quarantine, batch_id)
         store.merge(Q.to_history_rows(ticks))
 

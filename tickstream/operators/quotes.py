@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tickstream.functions.quotes import (array_elements, first_quote, format_trade_minute,
                                          format_trade_second, parse_price, parse_trade_time,
                                          quote_array, utf8_text)
-from tickstream.schemas import QUOTE_FIELDS, RECORD_ID, TICK_COLUMNS
+from tickstream.schemas import QUOTE_FIELDS, RECORD_ID
 from tickstream.sources.topics import distinct_records
 
 # Reasons a record is set aside, in the order they are tested.
@@ -171,5 +171,3 @@ def encode_short_quotes(ticks: DataFrame, keep: list[str] | None = None) -> Data
         format_trade_minute(F.col("trade_time")).alias("LastTradeDateTime"))
     return ticks.select(*RECORD_ID, *(keep or []), F.to_json(F.array(quote)).alias("value"))
 
-
-TICKS_OUT = TICK_COLUMNS

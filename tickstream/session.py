@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -66,11 +65,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
-
-def strip_scheme(path: str) -> str:
-    """Local file path of a ``file:`` URI, unchanged for other paths."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path) if path.startswith("/") else path

@@ -6,12 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.boilerplate import remove_boilerplate
+from tickstream.llm.decontamination import benchmark_matches
+from tickstream.llm.language import fit_languages, identify_languages
+from tickstream.llm.masked_lm import count_words, score_documents, train_network
 from tickstream.llm.near_duplicates import near_duplicates
 from tickstream.llm.packing import pack_documents
+from tickstream.llm.privacy import find_personal_data
+from tickstream.llm.quality import assess_quality, bucket_weights
+from tickstream.llm.sharding import shuffle_into_shards
 from tickstream.llm.tables import held_out, read_table
 from tickstream.llm.toxicity import fit_toxicity, score_toxicity
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from the labelled texts of four fifths of them."""
+    documents = read_table(spark, folder, "documents")
+    return identify_languages(documents.select("doc_id", "text"), fit_languages(documents)).select(
+        "doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics and a verdict for every document; texts labelled as good are the trusted ones."""
+    documents = read_table(spark, folder, "documents")
+    trusted = read_table(spark, folder, "labels").where("quality = 1")
+    return assess_quality(documents, bucket_weights(documents, trusted))
+
+
 def boilerplate_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents without the lines that five or more sources share."""
     return remove_boilerplate(read_table(spark, folder, "documents"))
@@ -34,3 +54,28 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into sequences of 2,048 tokens."""
     return pack_documents(read_table(spark, folder, "documents"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Identifiers, and words that disclose them, in every document."""
+    return find_personal_data(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that contain a benchmark item, also with other numbers, names or units."""
+    return benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def masked_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The pseudo-likelihood of every document under a network trained on all of them."""
+    documents = read_table(spark, folder, "documents")
+    vocabulary = count_words(documents)
+    return score_documents(documents, vocabulary, train_network(documents, vocabulary))
+
+
+def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents shuffled into eight shards with row counts at most one apart."""
+    documents = read_table(spark, folder, "documents").select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"))
+    return shuffle_into_shards(documents, 8).withColumn("grown_shard", F.lit(None).cast("int"))

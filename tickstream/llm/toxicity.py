@@ -9,7 +9,6 @@ the model's posterior labels and scores every text.
 
 from __future__ import annotations
 
-import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tickstream.llm.tables import held_out, sample_ids, stored
+from tickstream.llm.word_lists import letter_words
 
 ROWS_PER_LABEL = 4000
 MAX_TERMS = 1000
@@ -30,7 +30,6 @@ BEGINNINGS = (4, 5, 6)
 CACHED_WORDS = 500_000
 # What a built-in insult adds to the log-odds before any label is seen.
 INSULT_WEIGHT = 6.0
-_WORD = re.compile(r"[^\W\d_]+")
 
 # Common insults in English, German, French and Spanish.
 INSULTS = """
@@ -55,7 +54,7 @@ def _terms(word: str) -> list[str]:
 
 
 def _words(text: str | None) -> set[str]:
-    return set(_WORD.findall((text or "").lower()))
+    return set().union(*letter_words(text))
 
 
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ import random
 import pyarrow as pa
 import pytest
 
+import tickstream.llm.near_duplicates as near_duplicates_module
 from tickstream.llm.hashing import word_hashes
 from tickstream.llm.near_duplicates import components, near_duplicates
 
@@ -44,8 +45,9 @@ def copies(seed, groups=25):
     return rows
 
 
-@pytest.mark.parametrize(("size", "percent"), [(3, 85), (5, 80)])
-def test_groups_equal_brute_force(documents, size, percent):
+@pytest.mark.parametrize(("size", "percent", "crowd"), [(3, 85, 50), (5, 80, 2)])
+def test_groups_equal_brute_force(documents, monkeypatch, size, percent, crowd):
+    monkeypatch.setattr(near_duplicates_module, "CROWD", crowd)
     rows = copies(size)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(documents(rows), size, percent).collect()}
     assert found == brute_force(rows, size, percent)

@@ -7,8 +7,10 @@ without one of its symbols, and such a pair meets under at least one of the 40 k
 confirmed on the full sets.
 
 A group of copies is never expanded into its pairs. Equal sets become one representative. The
-members of a key are compared with the key's least member first; links join them into components,
-and only members of a key that are still in different components are compared with each other.
+members of a key are compared with one of them first, drawn anew for each key, and links join them
+into components. Only members that are still apart from that one's component are then compared with
+the others of the key. In large groups they meet through their rarest shingles instead: two sets that
+are alike enough share one of them, while a passage that many documents quote brings no one together.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstream.llm.hashing import mix, shingles, word_hashes
@@ -25,8 +27,8 @@ from tickstream.llm.tables import stored
 
 CHUNKS, CHUNK = 8, 5
 SYMBOLS = CHUNKS * CHUNK
-# Signatures of sets that are 0.8 alike differ in 8 of 40 symbols on average, in over 18 once in 50,000 pairs.
-MOST_ERRORS = 18
+# Keys with more members than this are replaced by rare shingles where some members are not connected.
+CROWD = 50
 _rng = np.random.default_rng(7)
 _SEEDS = _rng.integers(1, 2**63, SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _KEYS = _rng.integers(1, 2**63, (CHUNKS, CHUNK, CHUNK), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -71,35 +73,11 @@ def _sets(size: int):
         for batch in batches:
             words, bounds = word_hashes(batch.column(1))
             items = [shingles(words[lo:hi], size) for lo, hi in zip(bounds[:-1], bounds[1:], strict=True)]
-            # Four 16-bit symbols to a long.
-            packed = [(signature(x).reshape(-1, 4) << np.array([0, 16, 32, 48], np.uint64)).sum(
-                axis=1, dtype=np.uint64).view(np.int64) if len(x) else None for x in items]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(packed, pa.list_(pa.int64())),
-                 pa.array([x.view(np.int64) for x in items], pa.list_(pa.int64()))],
-                names=["node", "symbols", "items"])
+                [batch.column(0), pa.array([x.view(np.int64) for x in items], pa.list_(pa.int64()))], names=["node", "items"])
     return run
 
 
-def _errors(a: str, b: str) -> Column:
-    """The number of 16-bit symbols in which two packed signatures differ."""
-    total = None
-    for k in range(SYMBOLS // 4):
-        x = F.col(a)[k].bitwiseXOR(F.col(b)[k])
-        # Fold each group of 16 bits onto its lowest bit.
-        for shift in (8, 4, 2, 1):
-            x = x.bitwiseOR(F.shiftrightunsigned(x, shift).bitwiseAND(F.lit(_low_bits(16 - shift))))
-        n = F.bit_count(x.bitwiseAND(F.lit(_low_bits(1))))
-        total = n if total is None else total + n
-    return total
-
-
-def _low_bits(n: int) -> int:
-    """A mask of the lowest ``n`` bits of each of four 16-bit groups, as a signed long."""
-    value = sum(((1 << n) - 1) << (16 * k) for k in range(4))
-    return value - (1 << 64) if value >> 63 else value
-
-
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose sets are at least ``percent`` per cent alike."""
     one = sets.select(F.col("node").alias("a"), F.col("items").alias("items_a"))
@@ -111,6 +89,21 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return both.where(100 * shared >= percent * (sizes - shared)).select("a", "b").distinct()
 
 
+def _rarest(members: DataFrame, percent: int) -> DataFrame:
+    """For each of ``members(node, component, away, items)``, its rarest items as keys.
+
+    A set of ``n`` items shares at least ``percent`` per cent of them with any set that is so alike. In an
+    order common to all sets, the two have an item in common among their first ``n - percent * n + 1``.
+    """
+    items = members.select("node", F.explode("items").alias("item"))
+    counted = items.join(items.groupBy("item").agg(F.count("*").alias("n")), "item")
+    first = F.slice(F.sort_array(F.collect_list(F.struct("n", "item"))), F.lit(1),
+                    (F.count("*") - F.ceil(F.count("*") * percent / 100) + 1).cast("int"))
+    chosen = counted.groupBy("node").agg(first.alias("first"))
+    return (members.drop("items").join(chosen, "node")
+            .select(F.explode("first.item").alias("key"), "node", "component", "away", "size"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node, component``: the least node that each node of ``links(a, b)`` is connected with.
 
@@ -155,25 +148,33 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
     first = described.where("content is not null and doc_id is not null").groupBy("content").agg(F.min("doc_id").alias("node"))
     entries = (described.join(first.select("content", F.col("node").alias("doc_id")), ["content", "doc_id"], "left_semi")
                .select(F.col("doc_id").alias("node"), F.explode("keys").alias("key")).distinct())
-    shared = entries.groupBy("key").agg(F.min("node").alias("a"), F.count("*").alias("n")).where("n > 1")
-    entries = stored(entries.join(shared, "key").select("key", "node", "a"))
-    pairs = stored(entries.where("node != a").select("a", F.col("node").alias("b")).distinct())
+    # Each key orders its members differently, so the members of a large group meet many others.
+    mask = F.xxhash64("key")
+    shared = entries.groupBy("key").agg(F.min(F.col("node").bitwiseXOR(mask)).alias("least"), F.count("*").alias("n")).where("n > 1")
+    entries = stored(entries.join(shared, "key").select("key", "node", F.col("least").bitwiseXOR(mask).alias("met")))
+    pairs = stored(entries.where("node != met").select(F.least("node", "met").alias("a"), F.greatest("node", "met").alias("b")).distinct())
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     sets = stored(texts.join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(_sets(shingle_words), "node long, symbols array<long>, items array<long>"))
+                  .mapInArrow(_sets(shingle_words), "node long, items array<long>"))
     links = stored(_confirmed(pairs, sets, percent))
     groups = components(links)
 
-    # Members of a key that are not yet connected are compared with each other.
-    labelled = entries.join(groups, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    open_keys = labelled.groupBy("key").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo != hi")
-    apart = stored(labelled.join(open_keys.select("key"), "key", "left_semi").join(sets.select("node", "symbols"), "node"))
-    left = apart.select("key", F.col("node").alias("a"), F.col("component").alias("of_a"), F.col("symbols").alias("symbols_a"))
-    right = apart.select("key", F.col("node").alias("b"), F.col("component").alias("of_b"), F.col("symbols").alias("symbols_b"))
-    rest = (left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b"))
-                      & (_errors("symbols_a", "symbols_b") <= MOST_ERRORS))
-            .select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"))
+    # Members that are not connected with the one they met are compared with all others of the key.
+    own = groups.select(F.col("node").alias("met"), F.col("component").alias("home"))
+    labelled = entries.join(groups, "node", "left").join(own, "met", "left").select(
+        "key", "node", F.coalesce("component", "node").alias("component"), F.coalesce("home", "met").alias("home"))
+    open_keys = labelled.groupBy("key").agg(F.count("*").alias("members"), F.max(F.col("component") != F.col("home")).alias("open")).where("open")
+    apart = stored(labelled.join(open_keys, "key").join(sets.select("node", F.size("items").alias("size")), "node").select(
+        "key", "node", "component", (F.col("component") != F.col("home")).alias("away"), "size", "members"))
+    crowded = apart.where(F.col("members") > CROWD).groupBy("node", "component", "size").agg(F.max("away").alias("away"))
+    rare = _rarest(crowded.join(sets.select("node", "items"), "node"), percent)
+    meeting = apart.where(F.col("members") <= CROWD).drop("members").unionByName(rare)
+    left, right = (meeting.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "away", "size"))) for side in "ab")
+    rest = (left.where("away_a").join(right, (left["key"] == right["key"]) & (F.col("component_a") != F.col("component_b"))
+                                      & (~F.col("away_b") | (F.col("node_a") < F.col("node_b")))
+                                      & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
+            .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     bridges = stored(_confirmed(rest, sets, percent))
     if not bridges.isEmpty():
         groups = components(links.unionByName(bridges))

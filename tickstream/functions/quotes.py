@@ -20,7 +20,7 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 # Trade time: yyyy-MM-ddTHH:mm, optional :ss and up to six fraction digits, then Z.
 TRADE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?Z$"
-TRADE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]'Z'"
+TRADE_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS]X"
 
 
 def utf8_text(value: Column) -> Column:
@@ -91,14 +91,26 @@ def parse_trade_time(raw: Column) -> Column:
     )
 
 
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp as yyyy-MM-dd, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(epoch_seconds(ts) / 86400).cast("int")).cast(T.StringType())
+
+
+def clock(seconds: Column) -> Column:
+    """Epoch seconds as a UTC clock time HH:mm:ss, cut to the second, for stamps of any size."""
+    of_day = F.floor(F.pmod(seconds, F.lit(86400.0))).cast("int")
+    return F.when(seconds.isNotNull(), F.format_string(
+        "%02d:%02d:%02d", F.floor(of_day / 3600), F.floor(of_day / 60) % 60, of_day % 60))
+
+
 def format_trade_second(ts: Column) -> Column:
     """Trade time as the live feed prints it: yyyy-MM-ddTHH:mm:ssZ (UTC)."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss'Z'")
+    return F.concat(utc_date(ts), F.lit("T"), clock(epoch_seconds(ts)), F.lit("Z"))
 
 
 def format_trade_minute(ts: Column) -> Column:
     """Trade time as the short feed prints it: yyyy-MM-ddTHH:mmZ (UTC)."""
-    return F.date_format(ts, "yyyy-MM-dd'T'HH:mm'Z'")
+    return F.concat(utc_date(ts), F.lit("T"), F.left(clock(epoch_seconds(ts)), F.lit(5)), F.lit("Z"))
 
 
 def epoch_seconds(ts: Column) -> Column:

@@ -160,7 +160,7 @@ def encode_live_quotes(ticks: DataFrame, keep: list[str] | None = None) -> DataF
         F.col("symbol").alias("StockSymbol"),
         F.col("price").cast(T.StringType()).alias("LastTradePrice"),
         format_trade_second(F.col("trade_time")).alias("LastTradeDateTime"))
-    return ticks.select(*RECORD_ID, *(keep or []), F.to_json(F.array(quote)).alias("value"))
+    return ticks.select(*RECORD_ID, *(keep or []), F.to_json(F.array(quote), {"ignoreNullFields": "false"}).alias("value"))
 
 
 def encode_short_quotes(ticks: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -169,5 +169,5 @@ def encode_short_quotes(ticks: DataFrame, keep: list[str] | None = None) -> Data
         F.col("symbol").alias("StockSymbol"),
         F.col("price").alias("LastTradePrice"),
         format_trade_minute(F.col("trade_time")).alias("LastTradeDateTime"))
-    return ticks.select(*RECORD_ID, *(keep or []), F.to_json(F.array(quote)).alias("value"))
+    return ticks.select(*RECORD_ID, *(keep or []), F.to_json(F.array(quote), {"ignoreNullFields": "false"}).alias("value"))
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.operators import history as H
@@ -21,9 +23,11 @@ def create_history_table(spark: SparkSession, data_dir: str, namespace: str = "m
 
     The namespace is created if missing and the table is registered on the
     stored location with ``CREATE TABLE IF NOT EXISTS``, which never changes
-    an existing table's files.
+    an existing table's files. Its catalog name ends in a checksum of the
+    location, so tables of several folders can be used side by side.
     """
     location = table_path(data_dir, table)
+    table = f"{table}_{zlib.crc32(location.encode()):08x}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}`")
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in HISTORY_SCHEMA.fields)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{namespace}`.`{table}` ({columns}) "

@@ -118,7 +118,8 @@ def average_relay_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_C
                       channel: str | None = None) -> DataFrame:
     out = new_work_dir(spark, "average-relay")
     run = J.run_relay(spark, _averages(data_dir, topic), channel or topic, out, trigger=AVAILABLE)
-    rows = sinks.read_batches(spark, run.outputs["channel"])
+    rows = sinks.read_batches(spark, run.outputs["channel"],
+                              "channel string, partition int, offset long, value binary, batch_id long")
     return sinks.distinct_rows(rows, ["partition", "offset"])
 
 

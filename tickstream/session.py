@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -42,22 +44,24 @@ def build_session(master: str | None = None, app_name: str = "tickstream",
     return builder.getOrCreate()
 
 
+@cache
+def _local_root() -> str:
+    return tempfile.mkdtemp(prefix="tickstream-work-")
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    This is the cluster's ``spark.checkpoint.dir``. When the session names
-    none (local runs and tests), a folder beside the warehouse is used and
-    set as the checkpoint folder, so that ``DataFrame.checkpoint`` works too.
+    This is the cluster's ``spark.checkpoint.dir``. A local session without
+    that setting gets a temporary folder; on a cluster the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
-        root = warehouse.rstrip("/") + "/_tickstream_work"
-        spark.conf.set("spark.checkpoint.dir", root)
-        try:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        root = _local_root()
+        if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(root)
-        except Exception:
-            pass
     return root.rstrip("/")
 
 

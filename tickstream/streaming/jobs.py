@@ -349,7 +349,7 @@ def _feed_records(samples: DataFrame) -> DataFrame:
 
 def emit_polls(spark: SparkSession, log_dir: str, ticks: DataFrame, after, until,
                out_dir: str, batch_id: int, every_seconds: float = 1.0) -> None:
-    """Write the poller's records for poll times in ``(after, until)`` under ``batch_id``.
+    """Write the poller's records for poll times in ``[after, until)`` under ``batch_id``.
 
     Subscriptions come from the whole command log written so far, so a
     command logged late still shapes the polls that follow it.
@@ -361,7 +361,7 @@ def emit_polls(spark: SparkSession, log_dir: str, ticks: DataFrame, after, until
     commands = log_rows.drop(sinks.BATCH)
     samples = P.sample_quotes(ticks, W.subscription_intervals(commands), every_seconds, until)
     if after is not None:
-        samples = samples.filter(F.col("poll_time") > F.lit(after).cast("timestamp"))
+        samples = samples.filter(F.col("poll_time") >= F.lit(after).cast("timestamp"))
     sinks.write_batch(_feed_records(samples), out_dir, batch_id)
 
 

@@ -28,14 +28,17 @@ def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | No
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """Every row written by :func:`write_batch`, with its ``batch_id``; None when empty."""
+    """Every row written by :func:`write_batch`, with its ``batch_id``.
+
+    When nothing was written: an empty table if ``schema`` is given, else None.
+    """
     try:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
     except AnalysisException:
-        return None
+        return None if schema is None else spark.createDataFrame([], schema)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -94,6 +94,7 @@ def _rarest(members: DataFrame, percent: int) -> DataFrame:
 
     A set of ``n`` items shares at least ``percent`` per cent of them with any set that is so alike. In an
     order common to all sets, the two have an item in common among their first ``n - percent * n + 1``.
+    ``at`` is the key's place in that order: sets that first meet there share no item before it.
     """
     items = members.select("node", F.explode("items").alias("item"))
     counted = items.join(items.groupBy("item").agg(F.count("*").alias("n")), "item")
@@ -101,7 +102,7 @@ def _rarest(members: DataFrame, percent: int) -> DataFrame:
                     (F.count("*") - F.ceil(F.count("*") * percent / 100) + 1).cast("int"))
     chosen = counted.groupBy("node").agg(first.alias("first"))
     return (members.drop("items").join(chosen, "node")
-            .select(F.explode("first.item").alias("key"), "node", "component", "away", "size"))
+            .select(F.posexplode("first.item").alias("at", "key"), "node", "component", "away", "size"))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -169,11 +170,13 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 5, percent: int =
         "key", "node", "component", (F.col("component") != F.col("home")).alias("away"), "size", "members"))
     crowded = apart.where(F.col("members") > CROWD).groupBy("node", "component", "size").agg(F.max("away").alias("away"))
     rare = _rarest(crowded.join(sets.select("node", "items"), "node"), percent)
-    meeting = apart.where(F.col("members") <= CROWD).drop("members").unionByName(rare)
-    left, right = (meeting.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "away", "size"))) for side in "ab")
+    meeting = apart.where(F.col("members") <= CROWD).drop("members").withColumn("at", F.lit(0)).unionByName(rare)
+    left, right = (meeting.select("key", *(F.col(c).alias(f"{c}_{side}") for c in ("node", "component", "away", "size", "at"))) for side in "ab")
+    # The most items that two sets can share if this key is the first that they have in common.
+    most = F.least(F.col("size_a") - F.col("at_a"), F.col("size_b") - F.col("at_b"))
     rest = (left.where("away_a").join(right, (left["key"] == right["key"]) & (F.col("component_a") != F.col("component_b"))
                                       & (~F.col("away_b") | (F.col("node_a") < F.col("node_b")))
-                                      & (100 * F.least("size_a", "size_b") >= percent * F.greatest("size_a", "size_b")))
+                                      & ((100 + percent) * most >= percent * (F.col("size_a") + F.col("size_b"))))
             .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti"))
     bridges = stored(_confirmed(rest, sets, percent))
     if not bridges.isEmpty():

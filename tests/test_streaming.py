@@ -52,6 +52,20 @@ def test_window_job_over_several_batches_equals_batch(spark, sf0001, scratch):
     assert _rows(J.read_window_results(spark, again), cols) == _rows(want, cols)
 
 
+@pytest.mark.parametrize("files", [1, 4, 16])
+def test_average_jobs_count_every_record_and_publish_each_window_once(spark, sf0001, scratch, files):
+    folder = f"{scratch}/split-jobs-{files}"
+    _split_table(f"{sf0001}/quote_messages.parquet", folder, "quote_messages", files)
+    source = J.StreamSource(folder, table="quote_messages-*", max_files_per_trigger=1)
+    for by_symbol, batch in ((True, PA.symbol_average), (False, PA.overall_average)):
+        cols = ["window_start", "n"] + ["symbol"] * by_symbol
+        want = _rows(batch(spark, sf0001), cols)
+        for _ in range(2):  # the second run is a restart without new records
+            run = J.run_complete_average(spark, source, f"{scratch}/jobs-{files}-{by_symbol}", by_symbol=by_symbol,
+                                         trigger="available")
+            assert _rows(J.read_published_averages(spark, run, by_symbol), cols) == want
+
+
 def test_short_watermark_drops_late_records_and_never_over_counts(spark, sf0001, scratch):
     folder = f"{scratch}/split-quotes-5s"
     _split_table(f"{sf0001}/quote_messages.parquet", folder, "quote_messages", 4)
@@ -61,6 +75,9 @@ def test_short_watermark_drops_late_records_and_never_over_counts(spark, sf0001,
     got = {(r.window_start, r.symbol): r.n for r in J.read_window_results(spark, run).collect()}
     want = {(r.window_start, r.symbol): r.n for r in PA.symbol_average(spark, sf0001).collect()}
     assert run.rows_dropped_late > 0
+    assert spark.read.parquet(run.outputs["late"]).agg(F.sum("records")).first()[0] == run.rows_dropped_late
+    published = Counter((r.window_start, r.symbol) for r in J.read_published_averages(spark, run).collect())
+    assert set(published) == set(got) and set(published.values()) == {1}
     assert all(key in want and n <= want[key] for key, n in got.items())
 
 

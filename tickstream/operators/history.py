@@ -132,10 +132,11 @@ def symbol_range(history: DataFrame, symbol: str, start, end) -> DataFrame:
 class HistoryStore:
     """A price history table in a folder, partitioned by trade date.
 
-    Each merge rewrites only the trade dates that the new rows touch
-    (dynamic partition overwrite), reading the stored rows of those dates
-    through partition pruning. Rows keep the arrival order of the record
-    that wrote them, which makes every merge idempotent.
+    Writes only append: no stored row is read, replaced or deleted by a merge,
+    so a write that stops halfway loses nothing. Reading keeps the latest write
+    of each key. Rows carry the arrival order of the record that wrote them,
+    which makes repeated writes harmless. :meth:`compact_to` drops the
+    overwritten rows.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -156,31 +157,29 @@ class HistoryStore:
             return self
         if seed is None:
             seed = self.spark.createDataFrame([], HISTORY_SCHEMA)
-        rows = as_stored(seed)
-        self._write(rows, mode="append")
+        self._append(as_stored(seed))
         return self
 
-    def _write(self, rows: DataFrame, mode: str = "overwrite") -> None:
+    def _append(self, rows: DataFrame) -> None:
         out = rows.withColumn("trade_date", F.to_date("trade_time")).select(
             *[F.col(f.name).cast(f.dataType).alias(f.name) for f in STORE_SCHEMA.fields])
-        (out.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-         .partitionBy("trade_date").parquet(self.location))
+        out.write.mode("append").partitionBy("trade_date").parquet(self.location)
 
     def read_store(self) -> DataFrame:
         return self.spark.read.schema(STORE_SCHEMA).parquet(self.location)
 
     def table(self) -> DataFrame:
-        """The history rows: ``stock_symbol, trade_time, trade_price``."""
-        return self.read_store().select(*HISTORY_COLUMNS)
+        """The history rows, one per key: ``stock_symbol, trade_time, trade_price``."""
+        return latest_writes(self.read_store()).select(*HISTORY_COLUMNS)
 
     def merge(self, history_rows: DataFrame) -> None:
-        """Upsert new history rows; replaying them changes nothing.
-
-        The merged rows of the touched dates are checkpointed to the shared
-        work folder first, which cuts the lineage to the files being replaced.
-        """
-        new = as_writes(history_rows).withColumn("trade_date", F.to_date("trade_time"))
-        dates = new.select("trade_date").distinct()
-        stored = self.read_store().join(dates, "trade_date", "left_semi").drop("trade_date")
-        merged = latest_writes(as_stored(stored).unionByName(new.drop("trade_date")))
-        self._write(merged.checkpoint(eager=True))
+        """Upsert new history rows; replaying them changes nothing."""
+        self._append(latest_writes(as_writes(history_rows)))
+
+    def compact_to(self, location: str) -> "HistoryStore":
+        """A new store at an unused ``location`` that holds only the latest write of each key."""
+        target = HistoryStore(self.spark, location)
+        if target.exists():
+            raise ValueError(f"{location} already holds a table")
+        target._append(latest_writes(self.read_store()))
+        return target

@@ -96,7 +96,11 @@ def split_invalid(messages: DataFrame, checks: list[str] = HISTORY_REASONS,
     Rejects keep ``topic, partition, offset, timestamp``, the raw ``value``
     bytes and ``reject_reason``. Both sides come from one decode.
     """
-    checked = checked_quotes(messages, checks)
+    return split_checked(checked_quotes(messages, checks), distinct)
+
+
+def split_checked(checked: DataFrame, distinct: bool = True) -> tuple[DataFrame, DataFrame]:
+    """:func:`split_invalid` for records that :func:`checked_quotes` has decoded."""
     ticks = (checked.filter(F.col("reject_reason").isNull())
              .select(*RECORD_ID, F.col("timestamp").alias("ts"), "symbol", "price", "trade_time"))
     rejects = (checked.filter(F.col("reject_reason").isNotNull())

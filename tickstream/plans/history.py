@@ -7,8 +7,10 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 
 from tickstream.operators import history as H
-from tickstream.plans.quotes import to_history_rows, valid_history_ticks
+from tickstream.operators import quotes as Q
+from tickstream.plans.quotes import quote_messages, to_history_rows, valid_history_ticks
 from tickstream.schemas import HISTORY_SCHEMA
+from tickstream.session import new_work_dir
 from tickstream.sources.topics import read_table, table_path
 
 
@@ -40,9 +42,15 @@ def latest_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored history merged with the valid quote records (records win, latest first)."""
-    merged = H.merge_history(stored_history(spark, data_dir), to_history_rows(spark, data_dir))
-    return merged.select(*H.HISTORY_COLUMNS)
+    """The stored history merged with the valid quote records (records win, latest first).
+
+    The merged table is written to a new folder under the work root and read from there.
+    """
+    rows = Q.to_history_rows(Q.split_invalid(quote_messages(spark, data_dir), distinct=False)[0])
+    merged = H.merge_history(stored_history(spark, data_dir), rows).select(*H.HISTORY_COLUMNS)
+    location = f"{new_work_dir(spark, 'upsert-history')}/price_history"
+    merged.write.parquet(location)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(location)
 
 
 def history_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

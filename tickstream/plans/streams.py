@@ -64,15 +64,20 @@ def stream_symbol_average_trade_time(spark: SparkSession, data_dir: str) -> Data
                    time_col="trade_time").drop("value")
 
 
+def _complete(spark: SparkSession, data_dir: str, name: str, by_symbol: bool, target_topic: str) -> DataFrame:
+    run = J.run_complete_average(spark, _quotes(data_dir), new_work_dir(spark, name), by_symbol=by_symbol,
+                                 target_topic=target_topic, trigger=AVAILABLE)
+    return J.read_published_averages(spark, run, by_symbol)
+
+
 def symbol_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-symbol averages job: stream, 5-second windows, published JSON records."""
-    return _window(spark, data_dir, "symbol-average-job", "5 seconds", "5 seconds", True,
-                   target_topic="averages.symbol")
+    return _complete(spark, data_dir, "symbol-average-job", True, "averages.symbol")
 
 
 def overall_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _window(spark, data_dir, "overall-average-job", "5 seconds", "5 seconds", False,
-                   target_topic="averages.all")
+    """The overall averages job: as :func:`symbol_average_job`, over all symbols together."""
+    return _complete(spark, data_dir, "overall-average-job", False, "averages.all")
 
 
 def _trigger(spark: SparkSession, data_dir: str, name: str, by_symbol: bool) -> DataFrame:

@@ -56,8 +56,8 @@ def main(argv: list[str] | None = None) -> None:
         by_symbol = args.job == "symbol-average"
         source = _source(args, args.source_topic, "quote_messages")
         if args.mode == "window":
-            J.run_window_average(spark, source, work, args.every, args.every, by_symbol,
-                                 target_topic=args.target_topic, brokers=kafka, trigger=trigger)
+            J.run_complete_average(spark, source, work, args.every, by_symbol=by_symbol,
+                                   target_topic=args.target_topic, brokers=kafka, trigger=trigger)
         else:
             J.run_trigger_average(spark, source, work, args.every, by_symbol,
                                   target_topic=args.target_topic, brokers=kafka, trigger=trigger)

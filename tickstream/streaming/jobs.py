@@ -26,8 +26,9 @@ from tickstream.operators import quotes as Q
 from tickstream.operators import series as S
 from tickstream.operators import watchlist as W
 from tickstream.schemas import COMMAND_SCHEMA, RECORD_ID
-from tickstream.sources.topics import read_topic, spread, stream_table
+from tickstream.sources.topics import distinct_records, read_topic, spread, stream_table
 from tickstream.streaming import sinks
+from tickstream.streaming.published import publish_windows, read_published
 
 log = logging.getLogger("tickstream.streaming")
 
@@ -62,7 +63,6 @@ class JobRun:
 
     outputs: dict[str, str] = field(default_factory=dict)
     rows_dropped_late: int = 0
-    batches: int = 0
 
 
 def _start(writer, checkpoint: str, trigger: str | None, every: str):
@@ -79,10 +79,6 @@ def _finish(queries: list[StreamingQuery], run: JobRun, trigger: str | None) ->
         return run
     for q in queries:
         q.awaitTermination()
-        for p in q.recentProgress:
-            run.batches += 1 if p.get("numInputRows", 0) or p.get("batchId") is not None else 0
-            for op in p.get("stateOperators", []) or []:
-                run.rows_dropped_late += int(op.get("numRowsDroppedByWatermark", 0) or 0)
     log.info("stream run finished: %s", json.dumps(run.__dict__))
     return run
 
@@ -117,6 +113,25 @@ def window_average_stream(messages: DataFrame, every: str = "5 seconds", delay:
     return A.window_average(ticks, every, time_col=time_col, by_symbol=by_symbol)
 
 
+LATE_SCHEMA = "records long, batch_id long"
+
+
+def _note_late(spark: SparkSession, query: StreamingQuery | None, folder: str) -> None:
+    """Store how many late records the query's last finished batches dropped, under their batch ids."""
+    for progress in (query.recentProgress[-2:] if query else []):
+        dropped = sum(int(op.get("numRowsDroppedByWatermark", 0) or 0)
+                      for op in progress.get("stateOperators", []) or [])
+        if dropped:
+            sinks.write_batch(spark.range(1).select(F.lit(dropped).cast("long").alias("records")),
+                              folder, progress["batchId"])
+
+
+def _watermark(query: StreamingQuery | None) -> str | None:
+    """The watermark of the query's last finished batch, as ISO text in UTC."""
+    progress = query.lastProgress if query else None
+    return (progress.get("eventTime") or {}).get("watermark") if progress else None
+
+
 def run_window_average(spark: SparkSession, source: StreamSource, out_dir: str,
                        every: str = "5 seconds", delay: str = "5 seconds", by_symbol: bool = True,
                        time_col: str = "ts", target_topic: str | None = "averages.symbol",
@@ -125,37 +140,124 @@ def run_window_average(spark: SparkSession, source: StreamSource, out_dir: str,
     """Run the windowed average job; results land in ``out_dir``.
 
     ``out_dir/results`` holds every update of every window (latest batch
-    wins), ``out_dir/topic`` the published average messages and
-    ``out_dir/rejects`` the records without a usable price.
+    wins), ``out_dir/topic`` one average message per finished window,
+    ``out_dir/late`` the number of late records that each batch dropped and
+    ``out_dir/rejects`` the records without a usable price. A window is
+    finished when the watermark has passed it, or when a run over the
+    available records ends.
     """
     run = JobRun(outputs={"results": f"{out_dir}/results", "topic": f"{out_dir}/topic",
-                          "rejects": f"{out_dir}/rejects"})
+                          "late": f"{out_dir}/late", "rejects": f"{out_dir}/rejects"})
+    running: list[StreamingQuery] = []
+    passed: list[str] = []
     averages = window_average_stream(source.read(spark), every, delay, by_symbol, time_col)
     encode = A.symbol_average_value if by_symbol else A.overall_average_value
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        with_value = encode(batch).persist()
-        sinks.write_batch(with_value, run.outputs["results"], batch_id)
-        if target_topic:
-            _publish(with_value, run.outputs["topic"], brokers, target_topic, batch_id)
-        with_value.unpersist()
+        sinks.write_batch(encode(batch), run.outputs["results"], batch_id)
+        query = running[0] if running else None
+        _note_late(spark, query, run.outputs["late"])
+        until = _watermark(query)
+        if target_topic and trigger != "available" and until:
+            # Windows up to the mark of an earlier batch are published already.
+            rows = read_window_results(spark, run, by_symbol, after=passed[-1] if passed else None)
+            publish_windows(rows.filter(F.col("window_end") <= F.lit(until).cast("timestamp")),
+                            run.outputs["topic"], target_topic, brokers)
+            passed[:] = [until]
 
     queries = [_start(averages.writeStream.outputMode("update").foreachBatch(sink),
                       f"{out_dir}/checkpoints/averages", trigger, every)]
+    running.append(queries[0])
     if quarantine:
         queries.append(run_rejects_query(spark, source, run.outputs["rejects"],
                                          f"{out_dir}/checkpoints/rejects", Q.AVERAGE_REASONS,
                                          trigger, every))
-    return _finish(queries, run, trigger)
+    _finish(queries, run, trigger)
+    if trigger == "available":
+        _note_late(spark, queries[0], run.outputs["late"])
+        late = sinks.read_batches(spark, run.outputs["late"], LATE_SCHEMA)
+        run.rows_dropped_late = late.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
+        if target_topic:
+            publish_windows(read_window_results(spark, run, by_symbol), run.outputs["topic"], target_topic, brokers)
+    return run
+
 
+def _average_schema(by_symbol: bool) -> str:
+    symbol = "symbol string, " if by_symbol else ""
+    return f"window_start timestamp, window_end timestamp, {symbol}n long, average double, value string"
 
-def read_window_results(spark: SparkSession, run: JobRun, by_symbol: bool = True) -> DataFrame:
-    """Final averages of a window job: the latest update of each window."""
-    rows = sinks.read_batches(spark, run.outputs["results"])
+
+def read_window_results(spark: SparkSession, run: JobRun, by_symbol: bool = True,
+                        after: str | None = None) -> DataFrame:
+    """Final averages of a window job: the latest update of each window (that ends later than ``after``)."""
+    rows = sinks.read_batches(spark, run.outputs["results"], f"{_average_schema(by_symbol)}, batch_id long")
+    if after:
+        rows = rows.filter(F.col("window_end") > F.lit(after).cast("timestamp"))
     keys = ["window_start", "symbol"] if by_symbol else ["window_start"]
     return sinks.latest_per_key(rows, keys)
 
 
+def run_complete_average(spark: SparkSession, source: StreamSource, out_dir: str,
+                         every: str = "5 seconds", delay_seconds: float = 5.0, by_symbol: bool = True,
+                         target_topic: str | None = "averages.symbol", brokers: str | None = None,
+                         trigger: str | None = None) -> JobRun:
+    """Windowed averages that count every record, however late it comes.
+
+    Each micro-batch is decoded once, into ``out_dir/ticks`` and
+    ``out_dir/rejects``. Averages are computed from the stored ticks, so the
+    split into batches has no influence on them. Each window is published once,
+    in ``out_dir/topic``: on a continuous run when the newest record is
+    ``delay_seconds`` past its end, else after the last available record.
+    Ticks are stored by the hour in which their window starts, and a batch
+    reads back only the hours that it or the batch before it touched.
+    """
+    run = JobRun(outputs={"ticks": f"{out_dir}/ticks", "topic": f"{out_dir}/topic", "rejects": f"{out_dir}/rejects"})
+    encode = A.symbol_average_value if by_symbol else A.overall_average_value
+    tick_schema = "topic string, partition int, offset long, ts timestamp, symbol string, price double, batch_id long, hour long"
+    open_hours: list[int] | None = None
+    newest = None
+
+    def publish(hours: list[int] | None = None, until=None) -> None:
+        ticks = sinks.read_batches(spark, run.outputs["ticks"], tick_schema)
+        if hours is not None:
+            ticks = ticks.filter(F.col("hour").isin(hours))
+        rows = encode(A.window_average(distinct_records(ticks.drop(sinks.BATCH, "hour")), every, by_symbol=by_symbol))
+        if until is not None:
+            rows = rows.filter(F.unix_micros("window_end") <= F.lit(int(until - delay_seconds * 1_000_000)))
+        publish_windows(rows, run.outputs["topic"], target_topic, brokers)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        nonlocal open_hours, newest
+        checked = Q.checked_quotes(batch, Q.AVERAGE_REASONS).persist()
+        ticks, rejects = Q.split_checked(checked, distinct=False)
+        hour = F.floor(epoch_seconds(F.window("ts", every)["start"]) / 3600).cast("long")
+        ticks = ticks.drop("trade_time").withColumn("hour", hour)
+        sinks.write_batch(ticks, run.outputs["ticks"], batch_id, within=["hour"])
+        sinks.write_batch(distinct_records(rejects), run.outputs["rejects"], batch_id)
+        if trigger != "available":
+            # One row per hour of arrival in this batch.
+            touched = ticks.groupBy("hour").agg(F.max(F.unix_micros("ts")).alias("newest")).collect()
+            newest = max([r.newest for r in touched] + ([newest] if newest is not None else []), default=None)
+            hours = [r.hour for r in touched]
+            if newest is not None:
+                # The first batch of a run looks at all hours, for windows left open by the last run.
+                publish(None if open_hours is None else sorted({*open_hours, *hours}), newest)
+                closed = (newest - delay_seconds * 1_000_000) // 3_600_000_000
+                open_hours = [h for h in {*(open_hours or []), *hours} if h >= closed - 1]
+        checked.unpersist()
+
+    q = _start(source.read(spark).writeStream.foreachBatch(sink), f"{out_dir}/checkpoints/ticks", trigger, every)
+    _finish([q], run, trigger)
+    if trigger == "available":
+        publish()
+    return run
+
+
+def read_published_averages(spark: SparkSession, run: JobRun, by_symbol: bool = True) -> DataFrame:
+    """The windows that an averaging job has published, with their records."""
+    return read_published(spark, run.outputs["topic"], _average_schema(by_symbol))
+
+
 def run_trigger_average(spark: SparkSession, source: StreamSource, out_dir: str,
                         every: str = "5 seconds", by_symbol: bool = True,
                         target_topic: str | None = "averages.symbol", brokers: str | None = None,
@@ -217,15 +319,17 @@ def run_history_storage(spark: SparkSession, source: StreamSource, store: H.Hist
                         every: str = "5 seconds") -> JobRun:
     """Validate quotes, quarantine bad records and upsert valid ones into the history store.
 
-    Each micro-batch merges only the trade dates it touches; a replayed batch
-    leaves the store unchanged because writes are ordered by record arrival.
+    Each micro-batch is decoded once and appended. A replayed batch leaves the
+    table unchanged because writes are ordered by record arrival.
     """
     run = JobRun(outputs={"history": store.location, "rejects": quarantine})
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        ticks, rejects = Q.split_invalid(spread(spark, batch), Q.HISTORY_REASONS)
-        sinks.write_batch(rejects, quarantine, batch_id)
+        checked = Q.checked_quotes(batch, Q.HISTORY_REASONS).persist()
+        ticks, rejects = Q.split_checked(checked, distinct=False)
+        sinks.write_batch(distinct_records(rejects), quarantine, batch_id)
         store.merge(Q.to_history_rows(ticks))
+        checked.unpersist()
 
     q = _start(source.read(spark).writeStream.foreachBatch(sink), checkpoint, trigger, every)
     return _finish([q], run, trigger)

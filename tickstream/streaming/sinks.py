@@ -16,15 +16,18 @@ BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | None = None,
-                cluster_by: list[str] | None = None) -> None:
-    """Write one micro-batch's rows under ``batch_id=<id>``, replacing a replay."""
+                cluster_by: list[str] | None = None, within: list[str] | None = None) -> None:
+    """Write one micro-batch's rows under ``batch_id=<id>``, replacing a replay.
+
+    ``within`` names columns that split the batch's folder further.
+    """
     out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
     if cluster_by:
         out = out.repartition(*cluster_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH).parquet(path))
+     .partitionBy(BATCH, *(within or [])).parquet(path))
 
 
 def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

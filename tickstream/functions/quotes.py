@@ -28,46 +28,47 @@ def utf8_text(value: Column) -> Column:
     return F.try_validate_utf8(value.cast(T.StringType()))
 
 
-def is_json_array_text(text: Column) -> Column:
-    """True when the text starts, after white space, with a JSON array."""
-    return F.regexp_like(text, F.lit(r"^\s*\["))
+def enclosed(text: Column) -> Column:
+    """The text as the only element of an array in a larger JSON object.
 
+    Spark's JSON readers stop after the first complete value. Enclosed, a text
+    with anything behind its value breaks the object or adds an element.
+    """
+    return F.concat(F.lit('{"all":['), text, F.lit('],"end":1}'))
 
-def quote_array(text: Column) -> Column:
-    """Parse the message as an array of quote objects (null when unparsable)."""
-    return F.from_json(text, QUOTE_ARRAY, JSON_OPTIONS)
 
+def _enclosing(schema: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField("all", T.ArrayType(schema)), T.StructField("end", T.IntegerType())])
 
-def element_texts(text: Column) -> Column:
-    """Parse the message as an array of raw element texts.
 
-    Used only when the typed parse fails: an array whose later elements are
-    not objects is still usable when its first element is one.
-    """
-    return F.from_json(text, T.ArrayType(T.StringType()), JSON_OPTIONS)
+def _only(parsed: Column) -> Column:
+    """The single enclosed value, or null when there is not exactly one."""
+    return F.when((parsed["end"] == 1) & (F.size(parsed["all"]) == 1), F.get(parsed["all"], 0))
+
+
+def quote_array(text: Column) -> Column:
+    """Parse the enclosed message as an array of quote objects."""
+    return F.from_json(enclosed(text), _enclosing(QUOTE_ARRAY), JSON_OPTIONS)
 
 
 def first_quote(text: Column, typed: Column) -> Column:
     """Element 0 of a usable message as a quote struct, else null.
 
-    Usable means: a complete JSON array whose first element is an object.
+    Usable means: one complete JSON array whose first element is an object.
     ``typed`` is :func:`quote_array` of ``text``, computed once beforehand.
     It covers the common case in one parse; the fallback parses element 0
     again only for arrays that mix objects with other values.
     """
-    first_text = F.get(element_texts(text), 0)
-    fallback = F.when(
-        F.regexp_like(first_text, F.lit(r"^\s*\{")),
-        F.from_json(first_text, QUOTE_STRUCT, JSON_OPTIONS),
-    )
-    return F.when(~is_json_array_text(text) | text.isNull(), F.lit(None).cast(QUOTE_STRUCT)) \
-        .when(typed.isNotNull(), F.get(typed, 0)) \
-        .otherwise(fallback)
+    quotes = _only(typed)
+    texts = _only(F.from_json(enclosed(text), _enclosing(T.ArrayType(T.StringType())), JSON_OPTIONS))
+    fallback = F.from_json(F.get(texts, 0), QUOTE_STRUCT, JSON_OPTIONS)
+    return (F.when(F.regexp_like(text, F.lit(r"^\s*\[\s*\{")),
+                   F.when(quotes.isNotNull(), F.get(quotes, 0)).otherwise(fallback)))
 
 
 def array_elements(text: Column) -> Column:
     """Number of elements of a JSON array message, null when not an array."""
-    return F.when(is_json_array_text(text), F.json_array_length(text))
+    return F.when(F.regexp_like(text, F.lit(r"^\s*\[")), F.json_array_length(text))
 
 
 def parse_price(raw: Column) -> Column:

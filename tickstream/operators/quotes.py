@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from tickstream.functions.quotes import (array_elements, first_quote, format_trade_minute,
                                          format_trade_second, parse_price, parse_trade_time,
-                                         quote_array, utf8_text)
+                                         quote_array, utf8_text, utc_date)
 from tickstream.schemas import QUOTE_FIELDS, RECORD_ID
 from tickstream.sources.topics import distinct_records
 
@@ -136,7 +136,7 @@ def to_history_rows(ticks: DataFrame) -> DataFrame:
 def reject_summary(rejects: DataFrame) -> DataFrame:
     """Rejected records per topic, UTC day of arrival and reason."""
     return (rejects
-            .groupBy("topic", F.to_date("timestamp").alias("day"), "reject_reason")
+            .groupBy("topic", utc_date(F.col("timestamp")).cast("date").alias("day"), "reject_reason")
             .agg(F.count(F.lit(1)).alias("records")))
 
 

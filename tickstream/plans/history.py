@@ -10,7 +10,7 @@ from tickstream.operators import history as H
 from tickstream.operators import quotes as Q
 from tickstream.plans.quotes import quote_messages, to_history_rows, valid_history_ticks
 from tickstream.schemas import HISTORY_SCHEMA
-from tickstream.session import new_work_dir
+from tickstream.session import new_work_dir, stored
 from tickstream.sources.topics import read_table, table_path
 
 
@@ -48,9 +48,7 @@ def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = Q.to_history_rows(Q.split_invalid(quote_messages(spark, data_dir), distinct=False)[0])
     merged = H.merge_history(stored_history(spark, data_dir), rows).select(*H.HISTORY_COLUMNS)
-    location = f"{new_work_dir(spark, 'upsert-history')}/price_history"
-    merged.write.parquet(location)
-    return spark.read.schema(HISTORY_SCHEMA).parquet(location)
+    return stored(merged, new_work_dir(spark, "upsert-history"), "price_history")
 
 
 def history_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +60,8 @@ def upsert_history_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_symbol_range(spark: SparkSession, data_dir: str, symbol: str = "PMCY",
-                         start: str = "2026-03-02 00:00:00",
-                         end: str = "2026-03-03 00:00:00") -> DataFrame:
+                         start: str = "2026-03-02 00:00:00Z",
+                         end: str = "2026-03-03 00:00:00Z") -> DataFrame:
     return H.symbol_range(stored_history(spark, data_dir), symbol, start, end)
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.operators import quotes as Q
+from tickstream.session import new_work_dir, stored
 from tickstream.sources.topics import count_copies, distinct_records, read_topic
 
 
@@ -36,11 +37,13 @@ def to_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quote_rejects(quote_messages(spark, data_dir), Q.HISTORY_REASONS)
+    """Quarantine the records that the history can't store, and return the quarantine table."""
+    return stored(Q.quote_rejects(quote_messages(spark, data_dir), Q.HISTORY_REASONS), new_work_dir(spark, "quote-rejects"), "quarantine")
 
 
 def average_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.quote_rejects(quote_messages(spark, data_dir), Q.AVERAGE_REASONS)
+    """Quarantine the records that no average can use, and return the quarantine table."""
+    return stored(Q.quote_rejects(quote_messages(spark, data_dir), Q.AVERAGE_REASONS), new_work_dir(spark, "average-rejects"), "quarantine")
 
 
 def valid_history_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +60,7 @@ def dedupe_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.reject_summary(quote_rejects(spark, data_dir))
+    return Q.reject_summary(Q.quote_rejects(quote_messages(spark, data_dir), Q.HISTORY_REASONS))
 
 
 def multi_quote_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from tickstream.plans.quotes import price_ticks
 from tickstream.plans.series import DEFAULT_CHANNEL
 from tickstream.plans.watchlist import (current_watchlist, sample_quotes, subscription_intervals,
                                         watch_commands)
-from tickstream.session import new_work_dir
+from tickstream.session import new_work_dir, stored
 from tickstream.sources.topics import read_topic, relay_to_channel, stream_table
 from tickstream.streaming import jobs as J
 from tickstream.streaming import series_state
@@ -190,18 +190,17 @@ def write_average_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_batches(spark, f"{out}/topic").select("topic", "value")
 
 
+def _published_samples(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """The polled samples with their live-form quote records, written to ``out_dir`` as ``quotes``."""
+    samples = sample_quotes(spark, data_dir).select(
+        F.lit("quotes.live").alias("topic"), F.lit(0).alias("partition"), F.lit(None).cast("long").alias("offset"),
+        "symbol", "price", "trade_time", "poll_time")
+    return stored(Q.encode_live_quotes(samples, keep=["symbol", "poll_time", "price"]).drop("partition", "offset"), out_dir, "quotes")
+
+
 def watch_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the poller: each sample as a live-form quote record on the quote topic."""
-    out = new_work_dir(spark, "watch-feed")
-    samples = sample_quotes(spark, data_dir)
-    records = Q.encode_live_quotes(
-        samples.select(F.lit("quotes.live").alias("topic"), F.lit(0).alias("partition"),
-                       F.lit(None).cast("long").alias("offset"), "symbol", "price", "trade_time",
-                       "poll_time"),
-        keep=["symbol", "poll_time"])
-    sinks.write_batch(records.select("topic", F.col("poll_time").alias("timestamp"), "symbol",
-                                     "poll_time", "value"), f"{out}/quotes", 0)
-    return sinks.read_batches(spark, f"{out}/quotes").select("symbol", "poll_time", "value")
+    return _published_samples(spark, data_dir, new_work_dir(spark, "watch-feed")).select("symbol", "poll_time", "value")
 
 
 def stream_watch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,23 +217,23 @@ def stream_watch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.read_batches(spark, run.outputs["records"]).drop(sinks.BATCH)
 
 
-def watch_to_chart_job(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """Sample watched symbols each second, average per 5 seconds and chart the newest averages."""
-    out = new_work_dir(spark, "watch-to-chart")
-    samples = sample_quotes(spark, data_dir)
-    averages = A.window_average(samples, "5 seconds", time_col="poll_time")
-    published = A.symbol_average_value(averages).select(
-        F.lit("averages.symbol").alias("topic"), F.lit(0).alias("partition"),
-        F.lit(None).cast("long").alias("offset"), "window_end", "value")
-    sinks.write_batch(published, f"{out}/averages", 0)
-    relayed = sinks.read_batches(spark, f"{out}/averages")
-    points = S.to_points(relayed.withColumn("timestamp", F.col("window_end"))
-                         .withColumn("value", F.col("value").cast("binary")), distinct=False)
+def watch_to_chart_job(spark: SparkSession, data_dir: str, limit: int = 100, out_dir: str | None = None) -> DataFrame:
+    """Sample watched symbols each second, average per 5 seconds and chart the newest averages.
+
+    Every step writes its table to ``out_dir``, by default a new folder under the work root:
+    ``quotes`` (the sampled quotes as records), ``averages`` (their averages as records),
+    ``channel`` (the averages as relayed) and ``series``, which is returned.
+    """
+    out_dir = out_dir or new_work_dir(spark, "watch-to-chart")
+    averages = A.window_average(_published_samples(spark, data_dir, out_dir), "5 seconds", time_col="poll_time")
+    published = stored(A.symbol_average_value(averages).select(
+        F.lit("averages.symbol").alias("topic"), F.lit(0).alias("partition"), F.unix_micros("window_end").alias("offset"),
+        F.col("window_end").alias("timestamp"), F.col("value").cast("binary").alias("value")), out_dir, "averages")
+    relayed = stored(relay_to_channel(published, DEFAULT_CHANNEL), out_dir, "channel")
+    points = S.to_points(relayed.withColumn("topic", F.col("channel")).withColumn("timestamp", F.timestamp_micros("offset")), distinct=False)
     watchlist = current_watchlist(spark, data_dir)
     series = S.newest_series(W.filter_watchlist(points.select("symbol", "x", "y"), watchlist), limit)
-    result = S.watched_series(series, watchlist)
-    sinks.write_batch(result, f"{out}/series", 0)
-    return sinks.read_batches(spark, f"{out}/series").select("symbol", "points")
+    return stored(S.watched_series(series, watchlist), out_dir, "series")
 
 
 __all__ = [n for n in dir() if not n.startswith("_")]

@@ -14,7 +14,7 @@ from tickstream.schemas import COMMAND_SCHEMA
 from tickstream.sources.topics import read_table
 
 # End of the replayed period: open subscriptions are polled until then.
-POLL_UNTIL = "2026-03-07 00:00:00"
+POLL_UNTIL = "2026-03-07 00:00:00Z"
 
 
 def watch_commands(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def current_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.current_watchlist(watch_commands(spark, data_dir))
 
 
-def watchlist_at_time(spark: SparkSession, data_dir: str, at: str = "2026-03-04 15:00:00") -> DataFrame:
+def watchlist_at_time(spark: SparkSession, data_dir: str, at: str = "2026-03-04 15:00:00Z") -> DataFrame:
     return W.watchlist_at(watch_commands(spark, data_dir), at)
 
 

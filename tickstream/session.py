@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from functools import cache
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC clock for epoch arithmetic and clock labels,
 # adaptive execution for skewed keys and small final stages.
@@ -69,3 +69,9 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def stored(rows: DataFrame, folder: str, name: str) -> DataFrame:
+    """Write ``rows`` as the new table ``name`` of ``folder`` and return the written table."""
+    rows.write.parquet(f"{folder}/{name}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")

@@ -463,9 +463,7 @@ def emit_polls(spark: SparkSession, log_dir: str, ticks: DataFrame, after, until
     log_schema = T.StructType(COMMAND_SCHEMA.fields + [T.StructField(sinks.BATCH, T.LongType())])
     log_rows = sinks.read_batches(spark, log_dir, log_schema)
     commands = log_rows.drop(sinks.BATCH)
-    samples = P.sample_quotes(ticks, W.subscription_intervals(commands), every_seconds, until)
-    if after is not None:
-        samples = samples.filter(F.col("poll_time") >= F.lit(after).cast("timestamp"))
+    samples = P.sample_quotes(ticks, W.subscription_intervals(commands), every_seconds, until, since=after)
     sinks.write_batch(_feed_records(samples), out_dir, batch_id)
 
 

@@ -46,8 +46,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents as pieces of 2,048-token sequences."""
-    return pack_documents(docs)
+    """The documents as pieces of 2,048-token sequences, with their token ids."""
+    return pack_documents(docs, keep_ids=True)
 
 
 STAGES = [

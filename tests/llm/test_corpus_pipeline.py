@@ -1,6 +1,9 @@
 """The whole pipeline over a small corpus. All texts, insults included, are made up for the tests."""
 
 import random
+import zlib
+
+import numpy as np
 
 import corpus_pipeline
 
@@ -24,3 +27,4 @@ def test_each_stage_removes_its_own_documents_only(documents, spark, tmp_path):
         assert r.start == ends.get(r.doc_id, 0)
         ends[r.doc_id] = r.start + r.length
     assert all(ends[r.doc_id] == r.doc_tokens for r in pieces)
+    assert all(len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32 for r in pieces)

@@ -33,5 +33,13 @@ def test_values_must_map_one_to_one(documents):
     assert found(documents, rows, [(10, item)]) == {(1, 10): 1}
 
 
+def test_names_that_open_sentences_and_short_items(documents):
+    question = "James has 5 apples. Mary gives him 3 more apples. How many apples does James have now?"
+    items = [(1, question), (2, "What is the capital of France?"), (3, "Who discovered radium?"), (4, "Where was Mozart born?"), (5, "\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc\uff1f")]
+    rows = [(1, question.replace("Mary", "Ruth")), (2, "Geography\nWhat is the capital of France?"), (3, "so who discovered radium then"),
+            (4, "Where was Chopin born? Nobody asks."), (5, "\u8bf7\u95ee\u6cd5\u56fd\u7684\u9996\u90fd\u662f\u54ea\u91cc"), (6, "Who discovered it? Radium was born where Mozart was.")]
+    assert found(documents, rows, items) == {(1, 1): 1, (2, 2): 0, (3, 3): 0, (4, 4): 1, (5, 5): 0}
+
+
 def test_empty_tables(documents):
     assert found(documents, [], [(1, ITEM)]) == {} and found(documents, [(1, ITEM)], []) == {}

@@ -1,8 +1,8 @@
 """Benchmark items found in documents, also where numbers, names or units were changed.
 
 Texts are brought to a template: numbers, units after numbers and capitalised names become typed
-placeholders, other words lose their case and punctuation. Windows of five template words are hashed
-and joined. For each item and document, the replaced values must then map one to one.
+placeholders, other words lose their case and punctuation. Windows of five template words, or whole
+shorter items, are hashed and joined. For each item and document, the replaced values must then map one to one.
 """
 
 from __future__ import annotations
@@ -27,41 +27,75 @@ ml cl l liter liters litre litres gallon gallons
 s sec min h hr second seconds minute minutes hour hours day days week weeks month months year years
 kmh mph percent degree degrees dollar dollars euro euros cent cents usd eur gbp
 """.split()
+# Words that open sentences and are no names.
+COMMON = """
+a an the this that these those there here it its he she they we you i his her their our your my
+what which who whom whose when where why how if in on at of for from to by with without after before during since until while as
+and or but so then now not no yes is are was were do does did has have had can could should would let each every all some many most
+le la les un une des ce cette il elle ils elles nous vous que qui quel quelle quand comment pourquoi combien dans en pour si et est
+el los las una unos esta este ella ellos qué que quién cuál cuándo dónde cómo cuántos cuántas por para con es son si y
+der die das ein eine dieser diese dieses er sie es wir ihr was wer wie wo wann warum welche welcher welches wenn im am von mit und ist sind
+""".split()
+# Letters of scripts that set no blanks between words, and their signs.
+UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|[、。，！？；：「」『』（）《》]"
+
+
+def _bare(word: Column) -> Column:
+    return F.lower(F.translate(word, SIGNS, ""))
 
 
 def _template(word: Column, before: Column) -> Column:
-    """The template form of a word, given the word before it (empty at the start)."""
-    plain = F.lower(F.translate(word, SIGNS, ""))
+    """The template form of a word. The word before it (empty at the start) only tells units from other words."""
+    plain = _bare(word)
     after_number = before.rlike("[0-9]") & plain.isin(UNITS)
-    inside = (before != "") & ~before.rlike("[.!?:]$")
     return (F.when(word.rlike(r"[0-9\p{Lu}]"),
                    F.when(word.rlike("[0-9]"), NUMBER).when(after_number, UNIT)
-                   .when(inside & word.rlike(r"^\P{L}*\p{Lu}\p{Ll}"), NAME).otherwise(plain))
+                   .when(word.rlike(r"^\P{L}*\p{Lu}\p{Ll}") & ~plain.isin(COMMON), NAME).otherwise(plain))
             .when(after_number, UNIT).otherwise(plain))
 
 
-def _windows(text: Column, keep: Callable[[Column], Column]) -> Column:
-    """``at, window, words, slots`` of the windows of ``text`` whose hash ``keep`` accepts.
+def _written(text: Column) -> Column:
+    """The words of a text as written; in scripts without blanks between words, each letter is one."""
+    return words(F.regexp_replace(text, UNSPACED, " $1 "))
+
+
+def _forms(written: Column) -> Column:
+    before = F.concat(F.array(F.lit("")), F.slice(written, F.lit(1), F.greatest(F.size(written) - 1, F.lit(0))))
+    return F.zip_with(written, before, _template)
 
-    ``words`` are the words as written, ``slots`` their placeholders or ``''``. Windows with fewer than
-    three ordinary words say too little and are left out.
-    """
-    def with_template(written: Column, forms: Column) -> Column:
-        hashed = F.transform(forms, lambda f: F.xxhash64(f))
-        at = F.sequence(F.lit(1), F.size(written) - WINDOW + 1)
-        found = let(hashed, lambda h: F.filter(F.transform(at, lambda i: F.struct(
-            i.alias("at"), F.xxhash64(F.slice(h, i, WINDOW)).alias("window"))), lambda x: keep(x["window"])))
-        slots = lambda i: F.transform(F.slice(forms, i, WINDOW), lambda f: F.when(f.isin(NUMBER, UNIT, NAME), f).otherwise(""))
-        described = F.transform(found, lambda x: F.struct(
-            x["at"].alias("at"), x["window"].alias("window"), F.slice(written, x["at"], WINDOW).alias("words"), slots(x["at"]).alias("slots")))
-        return F.filter(described, lambda x: F.size(F.array_remove(x["slots"], "")) <= WINDOW - 3)
 
-    def with_words(written: Column) -> Column:
-        before = F.concat(F.array(F.lit("")), F.slice(written, F.lit(1), F.greatest(F.size(written) - 1, F.lit(0))))
-        forms = F.zip_with(written, before, _template)
-        return F.when(F.size(written) >= WINDOW, let(forms, lambda f: with_template(written, f)))
+def _hashes(forms: Column) -> Column:
+    return F.transform(forms, lambda f: F.xxhash64(f))
 
-    return let(words(text), with_words)
+
+def _cut(written: Column, hashes: Column, size: int, keep: Callable[[Column], Column]) -> Column:
+    """``at, window, words`` of the windows of ``size`` words whose hash ``keep`` accepts."""
+    at = F.when(F.size(written) >= size, F.sequence(F.lit(1), F.size(written) - size + 1)).otherwise(F.array().cast("array<int>"))
+    found = F.filter(F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i, size)).alias("window"))),
+                     lambda x: keep(x["window"]))
+    return F.transform(found, lambda x: F.struct(x["at"].alias("at"), x["window"].alias("window"), F.slice(written, x["at"], size).alias("words")))
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id, window, item_words, slots, whole, literal`` of all items.
+
+    ``slots`` are the placeholders of the words or ``''``. Windows with fewer than three ordinary words
+    say too little and are left out. An item without any other window is one ``whole`` window, compared by
+    its ``literal`` words where it has fewer than three ordinary ones.
+    """
+    slots = lambda forms: F.transform(forms, lambda f: F.when(f.isin(NUMBER, UNIT, NAME), f).otherwise(""))
+    few = lambda own: F.size(F.filter(own, lambda s: s == "")) < 3
+    written, forms = F.col("written"), F.col("forms")
+    items = (benchmark.where("item_id is not null").select("item_id", _written(F.col("text")).alias("written"))
+             .where(F.exists("written", lambda w: _bare(w) != "")).withColumn("forms", _forms(written)))
+    cut = let(_hashes(forms), lambda h: _cut(written, h, WINDOW, lambda _: F.lit(True)))
+    cut = F.transform(cut, lambda x: F.struct(x["window"].alias("window"), x["words"].alias("item_words"), slots(F.slice(forms, x["at"], WINDOW)).alias("slots")))
+    literal = few(slots(forms))
+    whole = F.struct(F.xxhash64(_hashes(F.when(literal, F.transform(written, _bare)).otherwise(forms))).alias("window"), written.alias("item_words"),
+                     F.when(literal, F.transform(written, lambda _: F.lit(""))).otherwise(slots(forms)).alias("slots"))
+    items = items.withColumn("cut", F.filter(cut, lambda x: ~few(x["slots"]))).withColumn("whole", F.size("cut") == 0)
+    return (items.select("item_id", "whole", (F.col("whole") & literal).alias("literal"), F.explode(F.when(F.col("whole"), F.array(whole)).otherwise(F.col("cut"))).alias("w"))
+            .select("item_id", "w.*", "whole", "literal").dropDuplicates(["item_id", "window", "item_words"]))
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -71,12 +105,12 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
     ignored. An item is found when the document holds at least ``coverage`` of its distinct template
     windows whose replaced values are consistent: within a document and item, each number, unit or name of
     the item stands for one value, and each value for one of the item's. ``changed`` counts the
-    values that differ from the item's. Items without a window of five words, and null or empty
-    texts, match nothing. Rows that repeat a document give one result; rows without ids are skipped.
+    values that differ from the item's. Items shorter than a window are looked for as a whole. Null and empty
+    texts match nothing. Rows that repeat a document give one result; rows without ids are skipped.
     """
-    items = (benchmark.where("item_id is not null").select("item_id", F.explode(_windows(F.col("text"), lambda _: F.lit(True))).alias("w"))
-             .select("item_id", "w.window", F.col("w.words").alias("item_words"), F.col("w.slots").alias("slots"))
-             .dropDuplicates(["item_id", "window", "item_words"]))
+    items = _item_windows(benchmark)
+    # The few lengths of items that are compared as a whole.
+    shapes = items.where("whole").select(F.size("item_words"), "literal").distinct().collect()
     # A filter of fixed size keeps most windows out of the join; the join itself is exact.
     bits = [0] * (FILTER_BITS // 32)
     place = F.pmod("window", F.lit(FILTER_BITS))
@@ -88,10 +122,16 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
         at = F.pmod(window, F.lit(FILTER_BITS)).cast("int")
         return F.getbit(F.get(table, F.shiftright(at, 5)), at.bitwiseAND(F.lit(31))) == 1
 
-    hits = (documents.where("doc_id is not null").select("doc_id", F.explode(_windows(F.col("text"), may_match)).alias("w"))
+    def found_in(written: Column) -> Column:
+        def cut(forms: Column, sizes: set[int]) -> list[Column]:
+            return [let(_hashes(forms), lambda h: F.concat(*(_cut(written, h, size, may_match) for size in sorted(sizes))))] if sizes else []
+        return F.concat(*cut(_forms(written), {WINDOW, *(size for size, literal in shapes if not literal)}),
+                        *cut(F.transform(written, _bare), {size for size, literal in shapes if literal}))
+
+    hits = (documents.where("doc_id is not null").select("doc_id", F.explode(let(_written(F.col("text")), found_in)).alias("w"))
             .select("doc_id", "w.window", "w.words").distinct())
     matches = hits.join(items, "window")
-    bare = lambda written: F.transform(written, lambda w: F.lower(F.translate(w, SIGNS, "")))
+    bare = lambda written: F.transform(written, _bare)
     values = F.filter(F.arrays_zip(F.col("slots"), bare(F.col("item_words")).alias("theirs"), bare(F.col("words")).alias("ours")),
                       lambda v: v["slots"] != "")
     matches = matches.select("doc_id", "item_id", "window", values.alias("values"))

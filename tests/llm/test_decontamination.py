@@ -19,10 +19,10 @@ def test_changed_values_are_caught_and_inconsistent_ones_are_not(documents):
     rng = random.Random(2)
     clean = " ".join(rng.choice(ITEM.lower().split()) for _ in range(400))
     rows = [(1, f"Some words first. {ITEM}. More words."), (2, f"words before {other}\nwords after"), (3, clean),
-            (4, ITEM[: len(ITEM) // 2]), (5, None), (6, ""), (7, "four words are few"), (1, f"Some words first. {ITEM}. More words."),
+            (4, ITEM[: len(ITEM) // 2]), (9, " ".join(ITEM.split()[:12])), (5, None), (6, ""), (7, "four words are few"), (1, f"Some words first. {ITEM}. More words."),
             (None, ITEM), (8, f"{'pad ' * 200_000}{ITEM.upper().lower().replace('anna', 'Anna').replace('peter', 'Peter')}")]
     result = found(documents, rows, [(10, ITEM), (11, None), (12, "too short"), (13, ""), (None, ITEM)])
-    assert set(result) == {(1, 10), (2, 10), (8, 10)}
+    assert set(result) == {(1, 10), (2, 10), (4, 10), (8, 10)}
     assert result[1, 10] == 0 and result[2, 10] == 4
 
 
@@ -41,5 +41,13 @@ def test_names_that_open_sentences_and_short_items(documents):
     assert found(documents, rows, items) == {(1, 1): 1, (2, 2): 0, (3, 3): 0, (4, 4): 1, (5, 5): 0}
 
 
+def test_parts_and_edited_copies(documents):
+    rng = random.Random(3)
+    words = [a + b for a in ("ba", "de", "fi", "go", "lu", "mer", "nos", "pil") for b in ("ka", "len", "mi", "tor", "vus")]
+    long, short = rng.choices(words, k=400), rng.sample(words, 20)
+    rows = [(1, " ".join(long[:300])), (2, " ".join([*short[:10], "edited", *short[11:]])), (3, " ".join(long[50:62])), (4, " ".join(rng.sample(words, 40)))]
+    assert found(documents, rows, [(1, " ".join(long)), (2, " ".join(short))]) == {(1, 1): 0, (2, 2): 0}
+
+
 def test_empty_tables(documents):
     assert found(documents, [], [(1, ITEM)]) == {} and found(documents, [(1, ITEM)], []) == {}

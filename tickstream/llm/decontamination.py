@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tickstream.llm.columns import let, words
 
 WINDOW = 5
+# A run of so many words of an item is a leak, whatever share of the item it is.
+RUN = 13
 FILTER_BITS = 1 << 20
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 SIGNS = ".,;:!?\"'()[]{}<>«»„“”‘’…*#$%&|~^_=+/\\-–—"
@@ -69,17 +71,22 @@ def _hashes(forms: Column) -> Column:
 
 
 def _cut(written: Column, hashes: Column, size: int, keep: Callable[[Column], Column]) -> Column:
-    """``at, window, words`` of the windows of ``size`` words whose hash ``keep`` accepts."""
+    """``at, window, run, words`` of the windows of ``size`` words whose hash ``keep`` accepts.
+
+    ``run`` is the hash of the ``RUN`` words from there on, null near the end; ``words`` reach as far.
+    """
     at = F.when(F.size(written) >= size, F.sequence(F.lit(1), F.size(written) - size + 1)).otherwise(F.array().cast("array<int>"))
     found = F.filter(F.transform(at, lambda i: F.struct(i.alias("at"), F.xxhash64(F.slice(hashes, i, size)).alias("window"))),
                      lambda x: keep(x["window"]))
-    return F.transform(found, lambda x: F.struct(x["at"].alias("at"), x["window"].alias("window"), F.slice(written, x["at"], size).alias("words")))
+    run = lambda at: F.when(at + RUN - 1 <= F.size(written), F.xxhash64(F.slice(hashes, at, RUN)))
+    return F.transform(found, lambda x: F.struct(x["at"].alias("at"), x["window"].alias("window"), run(x["at"]).alias("run"),
+                                                 F.slice(written, x["at"], max(size, RUN)).alias("words")))
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """``item_id, window, item_words, slots, whole, literal`` of all items.
+    """``item_id, at, size, window, item_run, item_words, slots, whole, literal`` of all items.
 
-    ``slots`` are the placeholders of the words or ``''``. Windows with fewer than three ordinary words
+    ``size`` is the number of words in the window; ``item_words`` go on to the end of the run. ``slots`` are the placeholders of the words or ``''``. Windows with fewer than three ordinary words
     say too little and are left out. An item without any other window is one ``whole`` window, compared by
     its ``literal`` words where it has fewer than three ordinary ones.
     """
@@ -89,13 +96,15 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     items = (benchmark.where("item_id is not null").select("item_id", _written(F.col("text")).alias("written"))
              .where(F.exists("written", lambda w: _bare(w) != "")).withColumn("forms", _forms(written)))
     cut = let(_hashes(forms), lambda h: _cut(written, h, WINDOW, lambda _: F.lit(True)))
-    cut = F.transform(cut, lambda x: F.struct(x["window"].alias("window"), x["words"].alias("item_words"), slots(F.slice(forms, x["at"], WINDOW)).alias("slots")))
+    cut = F.transform(cut, lambda x: F.struct(x["at"].alias("at"), F.lit(WINDOW).alias("size"), x["window"].alias("window"), x["run"].alias("item_run"),
+                                                x["words"].alias("item_words"), slots(F.slice(forms, x["at"], RUN)).alias("slots")))
     literal = few(slots(forms))
-    whole = F.struct(F.xxhash64(_hashes(F.when(literal, F.transform(written, _bare)).otherwise(forms))).alias("window"), written.alias("item_words"),
+    whole = F.struct(F.lit(1).alias("at"), F.size(written).alias("size"), F.xxhash64(_hashes(F.when(literal, F.transform(written, _bare)).otherwise(forms))).alias("window"),
+                     F.lit(None).cast("long").alias("item_run"), written.alias("item_words"),
                      F.when(literal, F.transform(written, lambda _: F.lit(""))).otherwise(slots(forms)).alias("slots"))
-    items = items.withColumn("cut", F.filter(cut, lambda x: ~few(x["slots"]))).withColumn("whole", F.size("cut") == 0)
+    items = items.withColumn("cut", F.filter(cut, lambda x: ~few(F.slice(x["slots"], 1, WINDOW)))).withColumn("whole", F.size("cut") == 0)
     return (items.select("item_id", "whole", (F.col("whole") & literal).alias("literal"), F.explode(F.when(F.col("whole"), F.array(whole)).otherwise(F.col("cut"))).alias("w"))
-            .select("item_id", "w.*", "whole", "literal").dropDuplicates(["item_id", "window", "item_words"]))
+            .select("item_id", "w.*", "whole", "literal").dropDuplicates(["item_id", "at", "window", "item_words"]))
 
 
 def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: float = 0.8) -> DataFrame:
@@ -103,14 +112,15 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and ``text``; other columns are
     ignored. An item is found when the document holds at least ``coverage`` of its distinct template
-    windows whose replaced values are consistent: within a document and item, each number, unit or name of
-    the item stands for one value, and each value for one of the item's. ``changed`` counts the
-    values that differ from the item's. Items shorter than a window are looked for as a whole. Null and empty
+    windows, or of its words and at least 13 of them, or 13 words of it in a row. The replaced values must be
+    consistent: within a document and item, each number, unit or name of the item stands for one value, and
+    each value for one of the item's. The ``coverage`` returned is the share of the item's words, those outside
+    all its windows left out; ``changed`` counts the values that differ from the item's. Items shorter than a window are looked for as a whole. Null and empty
     texts match nothing. Rows that repeat a document give one result; rows without ids are skipped.
     """
     items = _item_windows(benchmark)
     # The few lengths of items that are compared as a whole.
-    shapes = items.where("whole").select(F.size("item_words"), "literal").distinct().collect()
+    shapes = items.where("whole").select("size", "literal").distinct().collect()
     # A filter of fixed size keeps most windows out of the join; the join itself is exact.
     bits = [0] * (FILTER_BITS // 32)
     place = F.pmod("window", F.lit(FILTER_BITS))
@@ -129,12 +139,19 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
                         *cut(F.transform(written, _bare), {size for size, literal in shapes if literal}))
 
     hits = (documents.where("doc_id is not null").select("doc_id", F.explode(let(_written(F.col("text")), found_in)).alias("w"))
-            .select("doc_id", "w.window", "w.words").distinct())
+            .select("doc_id", "w.window", "w.run", "w.words").distinct())
     matches = hits.join(items, "window")
     bare = lambda written: F.transform(written, _bare)
-    values = F.filter(F.arrays_zip(F.col("slots"), bare(F.col("item_words")).alias("theirs"), bare(F.col("words")).alias("ours")),
-                      lambda v: v["slots"] != "")
-    matches = matches.select("doc_id", "item_id", "window", values.alias("values"))
+    values = lambda words: F.filter(F.arrays_zip(F.slice("slots", 1, words).alias("slots"), bare(F.slice("item_words", 1, words)).alias("theirs"),
+                                                 bare(F.slice("words", 1, words)).alias("ours")), lambda v: v["slots"] != "")
+    different = lambda v, *names: F.size(F.array_distinct(F.transform(v, lambda x: F.struct(*(x[n].alias(n) for n in names)))))
+
+    def consistent_run(v: Column) -> Column:
+        one_to_one = (different(v, "slots", "theirs", "ours") == different(v, "slots", "theirs")) & (different(v, "slots", "theirs", "ours") == different(v, "slots", "ours"))
+        return F.forall(v, lambda x: x["theirs"] == x["ours"]) | (one_to_one & (F.size(v) * WINDOW <= RUN * (WINDOW - 3)))
+
+    in_run = F.when(F.col("run") == F.col("item_run"), let(values(F.lit(RUN)), consistent_run)).otherwise(False)
+    matches = matches.select("doc_id", "item_id", "window", "at", in_run.alias("in_run"), values(F.col("size")).alias("values"))
 
     # The value that most windows give a slot is its value in the document; other windows are set aside.
     slots = (matches.select("doc_id", "item_id", F.explode("values").alias("v"))
@@ -146,9 +163,13 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
     mapping = one_to_one.groupBy("doc_id", "item_id").agg(
         F.collect_set(F.struct("slots", F.col("best.theirs").alias("theirs"), "ours")).alias("mapping"))
     consistent = F.size(F.array_except("values", F.coalesce("mapping", F.array()))) == 0
-    found = (matches.join(mapping, ["doc_id", "item_id"], "left").where((F.size("values") == 0) | consistent)
-             .groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("n"), F.first("mapping").alias("mapping")))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"))
+    fits = (F.size("values") == 0) | F.coalesce(consistent, F.lit(False))
+    found = (matches.join(mapping, ["doc_id", "item_id"], "left").groupBy("doc_id", "item_id")
+             .agg(F.size(F.collect_set(F.when(fits, F.col("window")))).alias("n"), F.collect_set(F.when(fits | F.col("in_run"), F.col("at"))).alias("found_at"),
+                  F.max("in_run").alias("in_run"), F.first("mapping").alias("mapping")))
+    sizes = items.groupBy("item_id").agg(F.countDistinct("window").alias("windows"), F.collect_set("at").alias("all_at"), F.first("size").alias("size"))
+    covered = lambda at: F.size(F.array_distinct(F.flatten(F.transform(at, lambda x: F.sequence(x, x + F.col("size") - 1)))))
     changed = F.size(F.filter(F.coalesce("mapping", F.array()), lambda m: m["theirs"] != m["ours"]))
-    return (found.join(sizes, "item_id").where(F.col("n") >= coverage * F.col("windows"))
-            .select("doc_id", "item_id", (F.col("n") / F.col("windows")).alias("coverage"), changed.alias("changed")))
+    found = found.join(sizes, "item_id").withColumn("held", covered(F.col("found_at"))).withColumn("share", F.col("held") / covered(F.col("all_at")))
+    return (found.where((F.col("n") >= coverage * F.col("windows")) | F.col("in_run") | ((F.col("held") >= RUN) & (F.col("share") >= coverage)))
+            .select("doc_id", "item_id", F.col("share").alias("coverage"), changed.alias("changed")))

@@ -1,6 +1,7 @@
 """Line removal against a brute-force version."""
 
 import random
+import re
 from collections import defaultdict
 
 from tickstream.llm.boilerplate import remove_boilerplate
@@ -10,7 +11,7 @@ def brute_force(rows, min_sites):
     sites, first = defaultdict(set), {}
     for doc_id, text, _, source in sorted(rows):
         for at, line in enumerate((text or "").split("\n")):
-            if len(line.split()) >= 3:
+            if re.search(r"[^\W\d_]\s*[^\W\d_]|\S\s+\S+\s+\S", line):
                 sites[line.strip(" ")].add(source)
                 first.setdefault(line.strip(" "), (doc_id, at))
     result = {}
@@ -34,6 +35,16 @@ def test_equals_brute_force(documents):
     assert sum(r.lines_removed for r in found) > 20
 
 
+def test_short_unspaced_and_long_lines(documents):
+    menu, chinese, passage = "Privacy policy", "\u7248\u6743\u6240\u6709\u4fdd\u7559\u4e00\u5207\u6743\u5229", " ".join(f"term{i}" for i in range(55))
+    rows = [(i, f"{menu}\n{chinese}\n}}\nonly {i} here", None, f"site{i}") for i in range(5)]
+    rows += [(10 + i, f"{passage}\nown {i} text", None, f"site{i % 2}") for i in range(4)] + [(20, f"{passage} more", None, "a"), (21, f"{passage} more", None, "a")]
+    found = {r.doc_id: r.text for r in remove_boilerplate(documents(rows)).collect()}
+    assert found[0] == rows[0][1] and all(found[i] == f"}}\nonly {i} here" for i in range(1, 5))
+    assert found[10] == rows[5][1] and all(found[10 + i] == f"own {i} text" for i in range(1, 4))
+    assert found[20] == found[21] == f"{passage} more"
+
+
 def test_repeated_rows_and_missing_ids(documents):
     line = "all of this is shared"
     rows = [(3, line, None, "a"), (3, line, None, "a"), (None, line, None, "b"), (5, line + "\nown words stand here", None, "c")]

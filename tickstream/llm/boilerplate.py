@@ -8,24 +8,28 @@ from pyspark.sql import functions as F
 SKETCH_BITS = 10
 # Five standard errors of a sketch with 2**10 registers.
 MARGIN = 5 * 1.04 / 2 ** (SKETCH_BITS / 2)
-THREE_WORDS = r"\S\s+\S+\s+\S"
+# Two letters, whatever the script, or three signs apart; lone brackets, rules and numbers are no boilerplate.
+SAYS_SOMETHING = r"\p{L}\s*\p{L}|\S\s+\S+\s+\S"
+# Lines of more characters are passages, which two sites don't write alike by chance.
+LONG = 200
 
 
 def _row_key() -> Column:
     return F.xxhash64("doc_id", "text", "source")
 
 
-def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
-    """The ``line`` hashes of ``lines(line, source)`` that at least ``min_sites`` distinct sources carry.
+def widespread_lines(lines: DataFrame) -> DataFrame:
+    """The ``line`` hashes of ``lines(line, source, min_sites)`` that at least ``min_sites`` distinct sources carry.
 
     HyperLogLog sketches are merged by aggregation, so a line that is on every page costs one
     sketch per task. Only lines whose estimate lies near the limit are counted exactly.
     """
-    spread = lines.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS)).alias("sites"))
+    min_sites = F.col("min_sites")
+    spread = lines.groupBy("line", "min_sites").agg(F.hll_sketch_estimate(F.hll_sketch_agg("source", SKETCH_BITS)).alias("sites"))
     spread = spread.where(F.col("sites") >= min_sites * (1 - MARGIN))
     near = spread.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
     exact = (lines.where("source is not null").join(near, "line", "left_semi").distinct()
-             .groupBy("line").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
+             .groupBy("line", "min_sites").agg(F.count("*").alias("sites")).where(F.col("sites") >= min_sites))
     return spread.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line").unionByName(exact.select("line"))
 
 
@@ -34,16 +38,17 @@ def remove_boilerplate(documents: DataFrame, min_sites: int = 5) -> DataFrame:
 
     ``documents`` needs ``doc_id``, ``text`` and ``source``; all its columns are returned, except
     that an own ``lines_removed`` is replaced. Lines are the parts between ``\\n``, compared without
-    surrounding blanks. A line of at least three words that ``min_sites`` or more distinct sources
-    carry is removed everywhere but in the document with the least ``doc_id``, where its first
+    surrounding blanks. A line that ``min_sites`` or more distinct sources carry, or two where it has over
+    200 characters, is removed everywhere but in the document with the least ``doc_id``, where its first
     occurrence stays, so nothing is lost altogether. Null sources count as no site. Null and empty
     texts are returned as they are. Rows that repeat a document are treated alike.
     """
     keyed = documents.select(_row_key().alias("row_key"), F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"))
     lines = (documents.select(_row_key().alias("row_key"), "doc_id", "source", F.posexplode(F.split("text", "\n")).alias("at", "raw"))
-             .where(F.col("raw").rlike(THREE_WORDS))
-             .select("row_key", "doc_id", "source", "at", F.xxhash64(F.trim("raw")).alias("line")))
-    wide = widespread_lines(lines.select("line", "source"), min_sites)
+             .where(F.col("raw").rlike(SAYS_SOMETHING))
+             .select("row_key", "doc_id", "source", "at", F.xxhash64(F.trim("raw")).alias("line"),
+                     F.when(F.length(F.trim("raw")) > LONG, min(2, min_sites)).otherwise(min_sites).alias("min_sites")))
+    wide = widespread_lines(lines.select("line", "source", "min_sites"))
     found = lines.join(wide, "line").select("line", "doc_id", "row_key", "at")
     # Least doc_id, then least position; rows without an id come last.
     order = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "row_key", "at")

@@ -1,7 +1,9 @@
 """Exact shard sizes, gapless slots and a uniform deal."""
 
+import zlib
 from collections import Counter, defaultdict
 
+from tickstream.llm import queries
 from tickstream.llm.sharding import communication_matrix, shuffle_into_shards
 
 
@@ -19,6 +21,15 @@ def test_sizes_and_slots(documents):
     assert Counter((r.doc_id, r.text) for r in found) == Counter(rows)
 
 
+def test_whole_documents_are_moved(documents, spark, tmp_path, monkeypatch):
+    texts, moved = {1: "a text", 2: None, 3: "\xe9"}, []
+    documents(list(texts.items())).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(queries, "shuffle_into_shards", lambda rows, shards: moved.append(rows.columns) or shuffle_into_shards(rows, shards))
+    found = queries.shuffled_shards(spark, str(tmp_path)).collect()
+    assert moved == [["doc_id", "text", "lang", "source", "n_chars"]]
+    assert {r.doc_id: (r.size, r.text_crc32) for r in found} == {i: (len((t or "").encode()) + 1, zlib.crc32((t or "").encode())) for i, t in texts.items()}
+
+
 def test_fewer_rows_than_shards(documents):
     assert {(r.shard, r.slot) for r in shuffle_into_shards(documents([(1, "a"), (2, "b")]), 8).collect()} == {(0, 0), (1, 0)}
     assert shuffle_into_shards(documents([]), 8).count() == 0

@@ -74,8 +74,8 @@ def masked_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents shuffled into eight shards with row counts at most one apart."""
-    documents = read_table(spark, folder, "documents").select(
+    """All documents, moved whole into eight shards with row counts at most one apart, and the size and checksum of each text there."""
+    return shuffle_into_shards(read_table(spark, folder, "documents"), 8).select(
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
-        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"))
-    return shuffle_into_shards(documents, 8).withColumn("grown_shard", F.lit(None).cast("int"))
+        F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

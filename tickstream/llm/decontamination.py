@@ -38,8 +38,8 @@ le la les un une des ce cette il elle ils elles nous vous que qui quel quelle qu
 el los las una unos esta este ella ellos qué que quién cuál cuándo dónde cómo cuántos cuántas por para con es son si y
 der die das ein eine dieser diese dieses er sie es wir ihr was wer wie wo wann warum welche welcher welches wenn im am von mit und ist sind
 """.split()
-# Letters of scripts that set no blanks between words, and their signs.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|[、。，！？；：「」『』（）《》]"
+# Letters of scripts that set no blanks between words, and their signs. The range in front passes over other text quickly.
+UNSPACED = r"(?=[\u0e00-\x{3ffff}])(?:([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])|[、。，！？；：「」『』（）《》])"
 
 
 def _bare(word: Column) -> Column:

@@ -2,20 +2,25 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstream.llm.boilerplate import remove_boilerplate
 from tickstream.llm.decontamination import benchmark_matches
+from tickstream.llm.divergence import audit_sources
 from tickstream.llm.language import fit_languages, identify_languages
 from tickstream.llm.masked_lm import count_words, score_documents, train_network
 from tickstream.llm.near_duplicates import near_duplicates
+from tickstream.llm.neighbours import nearest_vectors
 from tickstream.llm.packing import pack_documents
 from tickstream.llm.privacy import find_personal_data
 from tickstream.llm.quality import assess_quality, bucket_weights
 from tickstream.llm.sharding import shuffle_into_shards
 from tickstream.llm.tables import held_out, read_table
 from tickstream.llm.toxicity import fit_toxicity, score_toxicity
+from tickstream.llm.vector_codes import encode_vectors
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,3 +84,26 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size"),
         F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"), F.lit("rows").alias("law"),
         "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of each whose id is divisible by 20, by inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_vectors(embeddings.where("vec_id % 20 = 0"), embeddings, 20)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as 16 codebook entries, with its error and the error of all embeddings of its label."""
+    coded, books = encode_vectors(read_table(spark, folder, "embeddings"), keep=("label",))
+    rows = coded.select(
+        "vec_id", "label", F.concat_ws("", F.transform("entry", lambda k: F.lower(F.lpad(F.hex(k), 2, "0")))).alias("code"),
+        F.aggregate("distance", F.lit(0).cast("long"), lambda total, x: total + x).alias("error"))
+    totals = rows.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return rows.join(totals, F.col("label").eqNullSafe(F.col("_label")), "left").select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How each source differs from the others of its language, and by which terms from the language."""
+    return audit_sources(read_table(spark, folder, "documents"))

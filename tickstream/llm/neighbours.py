@@ -37,40 +37,47 @@ class ProjectedRows:
         self.directions = np.random.default_rng(11).standard_normal((vectors.shape[1] + 1, projections))
         rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
         projected = (vectors @ self.directions[:-1] + rest[:, None] * self.directions[-1]).T
-        self.order = np.argsort(projected, axis=1, kind="stable")
-        self.sorted = np.take_along_axis(projected, self.order, axis=1)
+        order = np.argsort(projected, axis=1, kind="stable")
+        self.sorted = np.take_along_axis(projected, order, axis=1)
+        self.places = np.empty(order.shape, np.uint16 if len(ids) < 1 << 16 else np.uint32)
+        np.put_along_axis(self.places, order, np.arange(len(ids), dtype=self.places.dtype)[None], axis=1)
+
+    def collisions(self, centre: np.ndarray, half: float) -> np.ndarray:
+        """For each row, in how many of the sorted arrays it lies in the window around the query's place."""
+        ends = np.array([a.searchsorted((c - half, c + half)) for a, c in zip(self.sorted, centre, strict=True)])
+        first, width = (x.astype(self.places.dtype) for x in (ends[:, :1], np.diff(ends)))
+        # Places before the window wrap around to large numbers.
+        return (self.places - first < width).sum(0, dtype=np.uint16)
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` nearest rows found, nearest first, without the query's own."""
-        centre, others = query @ self.directions[:-1], self.ids != query_id
-        k = min(k, int(others.sum()))
+        centre, own = query @ self.directions[:-1], np.flatnonzero(self.ids == query_id)
+        k = min(k, len(self.ids) - len(own))
         if not k:
             return self.ids[:0], query[:0]
         scores = np.full(len(self.ids), -np.inf)
-        collisions = np.zeros(len(self.ids), np.int64)
-        lo = hi = np.array([np.searchsorted(a, c) for a, c in zip(self.sorted, centre, strict=True)])
         size = self.longest**2 + (query**2).sum()
 
-        def verify(rows: np.ndarray) -> float:
-            """Compute the rows' inner products; the distance of the k-th nearest row known by now."""
-            rows = rows[others[rows] & np.isinf(scores[rows])]
+        def probe_rows(rows: np.ndarray) -> float:
+            """Compute the rows' inner products; the distance of the k-th nearest of them."""
             scores[rows] = (self.vectors[rows] * query).sum(1)
-            return sqrt(max(size - 2 * np.partition(scores, -k)[-k], 0))
+            scores[own] = -np.inf
+            return sqrt(max(size - 2 * np.partition(scores[rows], -k)[-k], 0))
 
-        half = sqrt(size) / 4
+        half, probe = sqrt(size) / 4, min(3 * k + len(own), len(self.ids))
         while True:
-            wider = [np.searchsorted(a, (c - half, c + half)) for a, c in zip(self.sorted, centre, strict=True)]
-            low, high = np.array(wider).T
-            entered = [o[x] for o, *ends in zip(self.order, low, lo, hi, high, strict=True) for x in (slice(*ends[:2]), slice(*ends[2:]))]
-            collisions += np.bincount(np.concatenate(entered), minlength=len(collisions))
-            lo, hi = low, high
             # The rows that collide most say how near the k-th neighbour is at least.
-            distance = verify(np.argsort(np.where(others, -collisions, 1), kind="stable")[:3 * k])
+            found = self.collisions(centre, half)
+            distance = probe_rows(np.argpartition(found, -probe)[-probe:])
             if half >= REACH * distance:
                 break
             half = REACH * distance
-        verify(np.flatnonzero(collisions >= collisions_needed(half / max(distance, 1e-9 * half), len(centre))))
-        best = np.lexsort((self.ids, -scores))[:k]
+        enough = found >= collisions_needed(half / max(distance, 1e-9 * half), len(centre))
+        enough[own] = False
+        more = np.flatnonzero(enough & np.isinf(scores))
+        scores[more] = (self.vectors[more] * query).sum(1)
+        known = np.flatnonzero(np.isfinite(scores))
+        best = known[np.lexsort((self.ids[known], -scores[known]))[:k]]
         return self.ids[best], scores[best]
 
 

@@ -43,11 +43,12 @@ class ProjectedRows:
         np.put_along_axis(self.places, order, np.arange(len(ids), dtype=self.places.dtype)[None], axis=1)
 
     def collisions(self, centre: np.ndarray, half: float) -> np.ndarray:
-        """For each row, in how many of the sorted arrays it lies in the window around the query's place."""
-        ends = np.array([a.searchsorted((c - half, c + half)) for a, c in zip(self.sorted, centre, strict=True)])
+        """For each row, in how many sorted arrays it lies in the window around the query's place; one array for each of ``centre``."""
+        ends = np.array([a.searchsorted((c - half, c + half)) for a, c in zip(self.sorted, centre, strict=False)])
         first, width = (x.astype(self.places.dtype) for x in (ends[:, :1], np.diff(ends)))
         # Places before the window wrap around to large numbers.
-        return (self.places - first < width).sum(0, dtype=np.uint16)
+        inside = self.places[:len(centre)] - first < width
+        return inside.view(np.uint8).sum(0, dtype=np.uint8 if len(centre) < 256 else np.uint16)
 
     def nearest(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and inner products of the ``k`` nearest rows found, nearest first, without the query's own."""
@@ -64,14 +65,14 @@ class ProjectedRows:
             scores[own] = -np.inf
             return sqrt(max(size - 2 * np.partition(scores[rows], -k)[-k], 0))
 
-        half, probe = sqrt(size) / 4, min(3 * k + len(own), len(self.ids))
+        # The rows that collide most say how near the k-th neighbour is at least. A few arrays give a first idea.
+        half, probe, arrays = sqrt(size) / 4, min(3 * k + len(own), len(self.ids)), max(1, len(centre) // 4)
         while True:
-            # The rows that collide most say how near the k-th neighbour is at least.
-            found = self.collisions(centre, half)
+            found = self.collisions(centre[:arrays], half)
             distance = probe_rows(np.argpartition(found, -probe)[-probe:])
-            if half >= REACH * distance:
+            if arrays == len(centre) and half >= REACH * distance:
                 break
-            half = REACH * distance
+            half, arrays = max(half, REACH * distance), len(centre)
         enough = found >= collisions_needed(half / max(distance, 1e-9 * half), len(centre))
         enough[own] = False
         more = np.flatnonzero(enough & np.isinf(scores))
@@ -94,7 +95,7 @@ def _search(k: int, longest: float, projections: int):
     return run
 
 
-def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, projections: int = 64, column: str = "embedding") -> DataFrame:
+def nearest_vectors(queries: DataFrame, vectors: DataFrame, k: int = 20, projections: int = 128, column: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: for each query the ``k`` vectors of largest inner product found.
 
     Each vector is projected on random lines. Around the query's place on every line a window

@@ -13,7 +13,6 @@ from tickstream.llm.packing import best_fit, pack_documents
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
 
 
@@ -21,7 +20,7 @@ def odd_texts():
     rng = random.Random(3)
     signs = ["it's", "I'LL", " ", "  ", "\n", "\n\n ", "\t", "\xe9", "e\u0301", "\xdf12", "3.5kg", "!!", "a_b", "__x", "$$the", "\xa0",
              "\u3000", "\x1c", "\u6f22\u5b57", "\U0001f642", "\xbd", "<|endoftext|>", "'s", " 're", "...", "don't.\n"]
-    return [None, "", " ", "plain words here", "x" * 5000, "word " * 30_000,
+    return [None, "", " ", "plain words here", "x" * 5000, "word " * 30_000, "a  <|endoftext|>  b<|endoftext|><|endoftext|",
             *("".join(rng.choice(signs) for _ in range(rng.randint(1, 60))) for _ in range(300))]
 
 

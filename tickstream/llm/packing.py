@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from tickstream.llm.tables import stored
 
 END_ID = 1
+# Texts that stand for one token of the byte-level vocabulary, and its id.
+MARKS = {"<|endoftext|>": 50256}
 PIECES_PER_GROUP = 20_000
 CACHED_CHUNKS = 1_000_000
 SEGMENT = 1 << 20
@@ -29,6 +31,8 @@ _SPACE = r"\t-\r \x85\xa0  -     　"
 # can be cut there and each distinct chunk encoded once.
 _CHUNK = re.compile(rf"[{_SPACE}]*(?:[^\W_]+|(?:[^\w{_SPACE}]|_)+[^\W_]*)|[{_SPACE}]+")
 
+_MARK = re.compile(f"({'|'.join(map(re.escape, MARKS))})")
+
 
 class ChunkIds(dict):
     """Token ids of text chunks as little-endian 32-bit bytes, computed when first asked for."""
@@ -48,6 +52,11 @@ class ChunkIds(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        """The ids of a text; each mark in it is one token, and the text on either side is encoded by itself."""
+        parts = (np.array([MARKS[p]], "<u4").tobytes() if p in MARKS else self._encode_plain(p) for p in _MARK.split(text))
+        return b"".join(parts)
+
+    def _encode_plain(self, text: str) -> bytes:
         parts, at, step = [], 0, SEGMENT
         while at < len(text):
             chunks = _CHUNK.findall(text, at, at + step)
@@ -153,10 +162,14 @@ def pack_documents(documents: DataFrame, ranks_file: str | None = None, length:
     one piece with just the end id. Rows that repeat a ``doc_id``, or have none, are packed like others.
     """
     ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids array<int>" * keep_ids
+    columns = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
     pieces = stored(documents.select(F.col("doc_id").cast("long"), "text")
-                    .mapInArrow(_cut(ranks_file, length, keep_ids), columns))
+                    .mapInArrow(_cut(ranks_file, length, keep_ids), columns + ", ids array<int>" * keep_ids)
+                    .withColumn("piece", F.monotonically_increasing_id()))
     groups = -(-pieces.count() // PIECES_PER_GROUP) or 1
     part = F.pmod(F.xxhash64("doc_id", "start", "ids_crc32"), F.lit(groups))
-    return (pieces.withColumn("part", part).groupBy("part")
-            .applyInArrow(_pack(length), columns + ", sequence_id long, offset long"))
+    packed = (pieces.drop("ids").withColumn("part", part).groupBy("part")
+              .applyInArrow(_pack(length), columns + ", piece long, sequence_id long, offset long"))
+    if keep_ids:  # only lengths are packed; the ids join their pieces afterwards
+        packed = packed.join(pieces.select("piece", "ids"), "piece")
+    return packed.drop("piece")

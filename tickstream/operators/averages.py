@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.quotes import epoch_seconds
@@ -36,6 +36,21 @@ def window_average(ticks: DataFrame, every: str = "5 seconds", time_col: str = "
     return out.select(*cols, "n", "average")
 
 
+def average_revisions(ticks: DataFrame, by_symbol: bool = True, keep: list[str] | None = None) -> DataFrame:
+    """Each window's mean at every time at which ticks joined it, numbered from 1 by ``revision``.
+
+    ``ticks`` has ``window_start, window_end, published_at, price`` and, unless ``by_symbol`` is
+    false, ``symbol``. ``n`` and ``average`` cover all ticks that had joined by ``published_at``. The
+    ``keep`` columns are equal within a window.
+    """
+    keys = ["window_start", "window_end"] + ["symbol"] * by_symbol + (keep or [])
+    joined = ticks.groupBy(*keys, "published_at").agg(F.count("price").alias("n"), F.sum("price").alias("total"))
+    so_far = Window.partitionBy(*keys).orderBy("published_at")
+    return (joined.withColumn("revision", F.row_number().over(so_far).cast("long"))
+            .withColumn("n", F.sum("n").over(so_far)).withColumn("average", F.sum("total").over(so_far) / F.col("n"))
+            .select(*keys, "revision", "published_at", "n", "average"))
+
+
 def with_epoch_windows(averages: DataFrame) -> DataFrame:
     """Replace ``window_start``/``window_end`` by ``window_start`` in whole epoch seconds."""
     start = F.floor(F.unix_micros("window_start") / F.lit(1_000_000)).cast("long")

@@ -19,13 +19,12 @@ from tickstream.operators import watchlist as W
 from tickstream.plans.history import stored_history
 from tickstream.plans.quotes import price_ticks
 from tickstream.plans.series import DEFAULT_CHANNEL
-from tickstream.plans.watchlist import (current_watchlist, sample_quotes, subscription_intervals,
-                                        watch_commands)
+from tickstream.plans.watchlist import POLL_UNTIL, current_watchlist, sample_quotes, subscription_intervals
 from tickstream.session import new_work_dir, stored
-from tickstream.sources.topics import read_topic, relay_to_channel, stream_table
+from tickstream.sources.topics import read_written, relay_to_channel, write_topic
 from tickstream.streaming import jobs as J
-from tickstream.streaming import series_state
 from tickstream.streaming import sinks
+from tickstream.streaming.poller import run_watch_feed
 
 AVAILABLE = "available"
 
@@ -75,6 +74,12 @@ def symbol_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _complete(spark, data_dir, "symbol-average-job", True, "averages.symbol")
 
 
+def average_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's 1-minute averages of trade time, with a numbered revision whenever late quotes join a minute."""
+    run = J.run_complete_average(spark, _quotes(data_dir), new_work_dir(spark, "average-revisions"), "1 minute", time_col="trade_time", trigger=AVAILABLE)
+    return J.read_average_revisions(spark, run).select("window_start", "symbol", "revision", "published_at", "n", "average")
+
+
 def overall_average_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The overall averages job: as :func:`symbol_average_job`, over all symbols together."""
     return _complete(spark, data_dir, "overall-average-job", False, "averages.all")
@@ -85,7 +90,7 @@ def _trigger(spark: SparkSession, data_dir: str, name: str, by_symbol: bool) ->
     run = J.run_trigger_average(spark, _quotes(data_dir), out, by_symbol=by_symbol,
                                 target_topic="averages.symbol" if by_symbol else "averages.all",
                                 trigger=AVAILABLE)
-    return sinks.read_batches(spark, run.outputs["results"])
+    return run.read(spark, "results")
 
 
 def stream_symbol_average_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,8 +106,7 @@ def stream_overall_average_trigger(spark: SparkSession, data_dir: str) -> DataFr
 def stream_quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "quote-rejects")
     run = J.run_quote_rejects(spark, _quotes(data_dir), out, trigger=AVAILABLE)
-    rows = sinks.read_batches(spark, run.outputs["rejects"])
-    return sinks.distinct_rows(rows, ["topic", "partition", "offset"])
+    return sinks.distinct_rows(run.read(spark, "rejects"))
 
 
 def history_storage_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,32 +127,27 @@ def average_relay_job(spark: SparkSession, data_dir: str, topic: str = DEFAULT_C
                       channel: str | None = None) -> DataFrame:
     out = new_work_dir(spark, "average-relay")
     run = J.run_relay(spark, _averages(data_dir, topic), channel or topic, out, trigger=AVAILABLE)
-    rows = sinks.read_batches(spark, run.outputs["channel"],
-                              "channel string, partition int, offset long, value binary, batch_id long")
-    return sinks.distinct_rows(rows, ["partition", "offset"])
+    return sinks.distinct_rows(run.read(spark, "channel"))
 
 
 def stream_to_points(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "to-points")
     run = J.run_points(spark, _averages(data_dir), out, trigger=AVAILABLE)
-    return sinks.distinct_rows(sinks.read_batches(spark, run.outputs["points"]),
-                               ["topic", "partition", "offset"])
+    return sinks.distinct_rows(run.read(spark, "points"))
 
 
 def stream_filter_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "filter-watchlist")
     run = J.run_points(spark, _averages(data_dir), out,
                        watchlist=current_watchlist(spark, data_dir), trigger=AVAILABLE)
-    return sinks.distinct_rows(sinks.read_batches(spark, run.outputs["points"]),
-                               ["topic", "partition", "offset"])
+    return sinks.distinct_rows(run.read(spark, "points"))
 
 
 def stream_filter_subscribed(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_work_dir(spark, "filter-subscribed")
     run = J.run_subscribed_ticks(spark, _quotes(data_dir), subscription_intervals(spark, data_dir),
                                  out, trigger=AVAILABLE)
-    return sinks.distinct_rows(sinks.read_batches(spark, run.outputs["ticks"]),
-                               ["topic", "partition", "offset"])
+    return sinks.distinct_rows(run.read(spark, "ticks"))
 
 
 def stream_current_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,35 +158,19 @@ def stream_current_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_series(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Live chart state per watched symbol from the point and command streams."""
-    out = new_work_dir(spark, "series")
-    points = S.to_points(_averages(data_dir).read(spark), distinct=False)
-    events = series_state.series_events(points, J.command_stream(spark, data_dir))
-    state = series_state.live_series(events, limit)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, f"{out}/series", batch_id)
-
-    q = (state.writeStream.outputMode("update").foreachBatch(sink)
-         .option("checkpointLocation", f"{out}/checkpoints/series")
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    rows = sinks.read_batches(spark, f"{out}/series")
-    return (sinks.latest_per_key(rows, ["symbol"]).filter(F.col("watched"))
-            .select("symbol", "points"))
+    run = J.run_series(spark, _averages(data_dir), J.command_stream(spark, data_dir), new_work_dir(spark, "series"), limit, trigger=AVAILABLE)
+    return J.read_series(spark, run)
 
 
-def write_average_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_average_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, write_id: str = "averages") -> DataFrame:
     """Publish the per-symbol averages as topic records and read back what was written.
 
-    The write is keyed by a write id: running it again replaces its own
-    output instead of adding records.
+    ``out_dir`` is the folder that keeps the topic, by default a new one. A run that was stopped is
+    repeated with the same folder and ``write_id``, and leaves each record once.
     """
-    out = new_work_dir(spark, "average-topic")
-    encoded = A.encode_averages(A.symbol_average(price_ticks(spark, data_dir)),
-                                A.overall_average(price_ticks(spark, data_dir)))
-    rows = encoded.filter(F.col("kind") == F.lit("symbol")).select("value")
-    sinks.write_batch(rows.select(F.lit("averages.symbol").alias("topic"), "value"), f"{out}/topic", 0)
-    return sinks.read_batches(spark, f"{out}/topic").select("topic", "value")
+    out_dir = out_dir or new_work_dir(spark, "average-topic")
+    write_topic(A.symbol_average_value(A.symbol_average(price_ticks(spark, data_dir))), out_dir, "averages.symbol", write_id)
+    return read_written(spark, out_dir)
 
 
 def _published_samples(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -204,17 +187,10 @@ def watch_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_watch_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Live poller replayed over the command stream, then flushed to the end of the period."""
-    from tickstream.plans.watchlist import POLL_UNTIL
-
-    out = new_work_dir(spark, "stream-watch-feed")
-    ticks = Q.to_ticks(read_topic(spark, data_dir, table="quote_messages"), distinct=False)
-    run = J.run_watch_feed(spark, J.command_stream(spark, data_dir), ticks, out, trigger=AVAILABLE)
-    log_rows = sinks.read_batches(spark, run.outputs["log"])
-    if log_rows is not None:
-        last = log_rows.agg(F.max("ts")).first()[0]
-        J.emit_polls(spark, run.outputs["log"], ticks, last, POLL_UNTIL, run.outputs["records"], 1 << 40)
-    return sinks.read_batches(spark, run.outputs["records"]).drop(sinks.BATCH)
+    """The live poller on the quote and command streams, then on to the end of the period."""
+    run = run_watch_feed(spark, _quotes(data_dir), J.command_stream(spark, data_dir), new_work_dir(spark, "stream-watch-feed"),
+                         until=POLL_UNTIL, trigger=AVAILABLE)
+    return run.read(spark, "records").drop(sinks.BATCH)
 
 
 def watch_to_chart_job(spark: SparkSession, data_dir: str, limit: int = 100, out_dir: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ reader serves batch jobs and streams, so every downstream operator is shared.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,25 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema=None) -> Da
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, schema,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a stored table as a stream of its files.
+    """Read a stored table as a stream of its files; files that appear later become new micro-batches.
 
-    The file source watches a folder, so the table's files are picked out of
-    ``data_dir`` by name; new files that appear later become new micro-batches.
+    The table is one file or a folder of part files. The file source takes only folders and patterns,
+    so the last letter of the table's name is given as a pattern, which fits both.
     """
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{name}.parquet"))
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(data_dir.rstrip("/"))
-
-
-def stream_folder(spark: SparkSession, folder: str, schema,
-                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read every Parquet file that lands in a folder as a stream."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    path = table_path(data_dir, name)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def from_kafka(spark: SparkSession, brokers: str, topic: str, streaming: bool = True,
@@ -138,21 +130,6 @@ def relay_to_channel(records: DataFrame, channel: str) -> DataFrame:
     return records.select(F.lit(channel).alias("channel"), "partition", "offset", "value")
 
 
-def write_records(df: DataFrame, path: str, topic: str, batch_id: int | None = None) -> None:
-    """Append records ``(topic, value)`` to a folder sink.
-
-    With a ``batch_id`` the write replaces that batch's own folder only, so a
-    replayed micro-batch overwrites itself instead of adding copies.
-    """
-    out = df.select(F.lit(topic).alias("topic"), F.col("value").cast("string").alias("value"))
-    if batch_id is None:
-        out.write.mode("append").parquet(path)
-    else:
-        (out.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(path))
-
-
 def write_kafka(df: DataFrame, brokers: str, topic: str) -> None:
     """Send ``value`` rows, unkeyed, to a Kafka topic from the executors."""
     (df.select(F.col("value").cast("string").alias("value"))
@@ -160,3 +137,37 @@ def write_kafka(df: DataFrame, brokers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", brokers)
      .option("topic", topic)
      .save())
+
+
+def _write_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The ids of all finished writes."""
+    try:
+        return spark.read.schema("write_id string").parquet(f"{folder}/finished")
+    except AnalysisException:
+        return spark.createDataFrame([], "write_id string")
+
+
+def write_topic(records: DataFrame, folder: str, topic: str, write_id: str) -> None:
+    """Write each ``value`` row once as a record of ``topic`` in a folder sink.
+
+    ``write_id`` names the write, and a job that starts again uses the same one. What a stopped
+    write has left is replaced, and a finished write is not repeated: it is noted as finished only after all
+    its records are stored, and readers see finished writes only.
+    """
+    spark = records.sparkSession
+    if not _write_ids(spark, folder).where(F.col("write_id") == write_id).isEmpty():
+        return
+    name = F.lit(write_id).alias("write_id")
+    for rows, place in ((records.select(F.lit(topic).alias("topic"), F.col("value").cast("string").alias("value"), name), "records"),
+                        (spark.range(1).select(name, F.lit(True).alias("done")), "finished")):
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("write_id").parquet(f"{folder}/{place}"))
+
+
+def read_written(spark: SparkSession, folder: str) -> DataFrame:
+    """``topic, value`` of all records of finished writes."""
+    try:
+        rows = spark.read.schema("topic string, value string, write_id string").parquet(f"{folder}/records")
+    except AnalysisException:
+        rows = spark.createDataFrame([], "topic string, value string, write_id string")
+    return rows.join(_write_ids(spark, folder), "write_id", "left_semi").select("topic", "value")

@@ -10,10 +10,6 @@ there and stops (replays and tests).
 
 from __future__ import annotations
 
-import json
-import logging
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,72 +22,24 @@ from tickstream.operators import quotes as Q
 from tickstream.operators import series as S
 from tickstream.operators import watchlist as W
 from tickstream.schemas import COMMAND_SCHEMA, RECORD_ID
-from tickstream.sources.topics import distinct_records, read_topic, spread, stream_table
+from tickstream.sources.topics import distinct_records, spread, stream_table, write_kafka
 from tickstream.streaming import sinks
-from tickstream.streaming.published import publish_windows, read_published
-
-log = logging.getLogger("tickstream.streaming")
-
-
-@dataclass
-class StreamSource:
-    """Where a job reads a topic: a data folder with a stored table, or Kafka brokers."""
-
-    location: str
-    table: str = "quote_messages"
-    topic: str | None = None
-    brokers: str | None = None
-    max_files_per_trigger: int | None = None
-    spread: bool = False
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The record stream; with ``spread``, each micro-batch is dealt over all cores.
-
-        Spreading suits folders whose micro-batches hold one or a few files,
-        where decoding would otherwise run in as many tasks as files.
-        """
-        if self.brokers:
-            return read_topic(spark, "kafka", topic=self.topic, streaming=True, brokers=self.brokers)
-        df = read_topic(spark, self.location, topic=self.topic, table=self.table, streaming=True,
-                        max_files_per_trigger=self.max_files_per_trigger)
-        return df.repartition(spark.sparkContext.defaultParallelism) if self.spread else df
-
-
-@dataclass
-class JobRun:
-    """Outcome of a run: where results went and the progress metrics that matter."""
-
-    outputs: dict[str, str] = field(default_factory=dict)
-    rows_dropped_late: int = 0
-
-
-def _start(writer, checkpoint: str, trigger: str | None, every: str):
-    writer = writer.option("checkpointLocation", checkpoint)
-    if trigger == "available":
-        writer = writer.trigger(availableNow=True)
-    else:
-        writer = writer.trigger(processingTime=every)
-    return writer.start()
-
+from tickstream.streaming.averaging import read_average_revisions, read_published_averages, run_complete_average
+from tickstream.streaming.published import PERIOD_SECONDS, publish
+from tickstream.streaming.relay import run_relay
+from tickstream.streaming.runs import AVAILABLE, JobRun, StreamSource, finish, start
+from tickstream.streaming.series_state import live_series, series_events
 
-def _finish(queries: list[StreamingQuery], run: JobRun, trigger: str | None) -> JobRun:
-    if trigger != "available":
-        return run
-    for q in queries:
-        q.awaitTermination()
-    log.info("stream run finished: %s", json.dumps(run.__dict__))
-    return run
+__all__ = ["JobRun", "StreamSource", "read_average_revisions", "read_published_averages", "run_complete_average", "run_relay"]
 
 
-def _publish(rows: DataFrame, folder: str | None, brokers: str | None, topic: str,
-             batch_id: int) -> None:
+def _publish(rows: DataFrame, run: JobRun, brokers: str | None, topic: str, batch_id: int) -> None:
     """Publish ``value`` rows as records of ``topic``: Kafka when brokers are set, else a folder."""
     out = rows.select(F.lit(topic).alias("topic"), F.col("value").cast("string").alias("value"))
     if brokers:
-        (out.select("value").write.format("kafka").option("kafka.bootstrap.servers", brokers)
-         .option("topic", topic).save())
-    elif folder:
-        sinks.write_batch(out, folder, batch_id)
+        write_kafka(out, brokers, topic)
+    else:
+        run.write("topic", out, batch_id)
 
 
 # ---------------------------------------------------------------- averages
@@ -149,113 +97,57 @@ def run_window_average(spark: SparkSession, source: StreamSource, out_dir: str,
     run = JobRun(outputs={"results": f"{out_dir}/results", "topic": f"{out_dir}/topic",
                           "late": f"{out_dir}/late", "rejects": f"{out_dir}/rejects"})
     running: list[StreamingQuery] = []
-    passed: list[str] = []
+    unfinished: set[int] | None = None  # periods with windows left to publish; at the start of a run, any can have some
     averages = window_average_stream(source.read(spark), every, delay, by_symbol, time_col)
     encode = A.symbol_average_value if by_symbol else A.overall_average_value
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(encode(batch), run.outputs["results"], batch_id)
+        nonlocal unfinished
+        rows = encode(batch).withColumn(sinks.PERIOD, sinks.period_of(F.col("window_start"), PERIOD_SECONDS)).persist()
+        run.write("results", rows, batch_id, by_period=True)
         query = running[0] if running else None
         _note_late(spark, query, run.outputs["late"])
         until = _watermark(query)
-        if target_topic and trigger != "available" and until:
-            # Windows up to the mark of an earlier batch are published already.
-            rows = read_window_results(spark, run, by_symbol, after=passed[-1] if passed else None)
-            publish_windows(rows.filter(F.col("window_end") <= F.lit(until).cast("timestamp")),
-                            run.outputs["topic"], target_topic, brokers)
-            passed[:] = [until]
-
-    queries = [_start(averages.writeStream.outputMode("update").foreachBatch(sink),
+        if target_topic and trigger != AVAILABLE and until:
+            touched = {r[0] for r in rows.select(sinks.PERIOD).distinct().collect()}
+            periods = None if unfinished is None else unfinished | touched
+            mark = F.lit(until).cast("timestamp")
+            _publish_windows(read_window_results(spark, run, by_symbol, periods).where(F.col("window_end") <= mark), run, target_topic, brokers)
+            closed = spark.range(1).select(sinks.period_of(mark, PERIOD_SECONDS)).first()[0]
+            unfinished = {p for p in periods or touched if p >= closed - 1}
+        rows.unpersist()
+
+    queries = [start(averages.writeStream.outputMode("update").foreachBatch(sink),
                       f"{out_dir}/checkpoints/averages", trigger, every)]
     running.append(queries[0])
     if quarantine:
         queries.append(run_rejects_query(spark, source, run.outputs["rejects"],
                                          f"{out_dir}/checkpoints/rejects", Q.AVERAGE_REASONS,
                                          trigger, every))
-    _finish(queries, run, trigger)
-    if trigger == "available":
+    finish(queries, run, trigger)
+    if trigger == AVAILABLE:
         _note_late(spark, queries[0], run.outputs["late"])
         late = sinks.read_batches(spark, run.outputs["late"], LATE_SCHEMA)
         run.rows_dropped_late = late.agg(F.coalesce(F.sum("records"), F.lit(0))).first()[0]
         if target_topic:
-            publish_windows(read_window_results(spark, run, by_symbol), run.outputs["topic"], target_topic, brokers)
+            _publish_windows(read_window_results(spark, run, by_symbol), run, target_topic, brokers)
     return run
 
 
-def _average_schema(by_symbol: bool) -> str:
-    symbol = "symbol string, " if by_symbol else ""
-    return f"window_start timestamp, window_end timestamp, {symbol}n long, average double, value string"
+def _publish_windows(results: DataFrame, run: JobRun, topic: str, brokers: str | None) -> None:
+    """Publish finished windows once; a watermark lets no record join them later."""
+    rows = results.withColumn("revision", F.lit(1).cast("long")).withColumn("published_at", F.col("window_end"))
+    publish(rows.withColumn(sinks.PERIOD, sinks.period_of(F.col("window_start"), PERIOD_SECONDS)), run.outputs["topic"], topic, brokers)
 
 
 def read_window_results(spark: SparkSession, run: JobRun, by_symbol: bool = True,
-                        after: str | None = None) -> DataFrame:
-    """Final averages of a window job: the latest update of each window (that ends later than ``after``)."""
-    rows = sinks.read_batches(spark, run.outputs["results"], f"{_average_schema(by_symbol)}, batch_id long")
-    if after:
-        rows = rows.filter(F.col("window_end") > F.lit(after).cast("timestamp"))
-    keys = ["window_start", "symbol"] if by_symbol else ["window_start"]
-    return sinks.latest_per_key(rows, keys)
-
-
-def run_complete_average(spark: SparkSession, source: StreamSource, out_dir: str,
-                         every: str = "5 seconds", delay_seconds: float = 5.0, by_symbol: bool = True,
-                         target_topic: str | None = "averages.symbol", brokers: str | None = None,
-                         trigger: str | None = None) -> JobRun:
-    """Windowed averages that count every record, however late it comes.
-
-    Each micro-batch is decoded once, into ``out_dir/ticks`` and
-    ``out_dir/rejects``. Averages are computed from the stored ticks, so the
-    split into batches has no influence on them. Each window is published once,
-    in ``out_dir/topic``: on a continuous run when the newest record is
-    ``delay_seconds`` past its end, else after the last available record.
-    Ticks are stored by the hour in which their window starts, and a batch
-    reads back only the hours that it or the batch before it touched.
-    """
-    run = JobRun(outputs={"ticks": f"{out_dir}/ticks", "topic": f"{out_dir}/topic", "rejects": f"{out_dir}/rejects"})
-    encode = A.symbol_average_value if by_symbol else A.overall_average_value
-    tick_schema = "topic string, partition int, offset long, ts timestamp, symbol string, price double, batch_id long, hour long"
-    open_hours: list[int] | None = None
-    newest = None
-
-    def publish(hours: list[int] | None = None, until=None) -> None:
-        ticks = sinks.read_batches(spark, run.outputs["ticks"], tick_schema)
-        if hours is not None:
-            ticks = ticks.filter(F.col("hour").isin(hours))
-        rows = encode(A.window_average(distinct_records(ticks.drop(sinks.BATCH, "hour")), every, by_symbol=by_symbol))
-        if until is not None:
-            rows = rows.filter(F.unix_micros("window_end") <= F.lit(int(until - delay_seconds * 1_000_000)))
-        publish_windows(rows, run.outputs["topic"], target_topic, brokers)
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        nonlocal open_hours, newest
-        checked = Q.checked_quotes(batch, Q.AVERAGE_REASONS).persist()
-        ticks, rejects = Q.split_checked(checked, distinct=False)
-        hour = F.floor(epoch_seconds(F.window("ts", every)["start"]) / 3600).cast("long")
-        ticks = ticks.drop("trade_time").withColumn("hour", hour)
-        sinks.write_batch(ticks, run.outputs["ticks"], batch_id, within=["hour"])
-        sinks.write_batch(distinct_records(rejects), run.outputs["rejects"], batch_id)
-        if trigger != "available":
-            # One row per hour of arrival in this batch.
-            touched = ticks.groupBy("hour").agg(F.max(F.unix_micros("ts")).alias("newest")).collect()
-            newest = max([r.newest for r in touched] + ([newest] if newest is not None else []), default=None)
-            hours = [r.hour for r in touched]
-            if newest is not None:
-                # The first batch of a run looks at all hours, for windows left open by the last run.
-                publish(None if open_hours is None else sorted({*open_hours, *hours}), newest)
-                closed = (newest - delay_seconds * 1_000_000) // 3_600_000_000
-                open_hours = [h for h in {*(open_hours or []), *hours} if h >= closed - 1]
-        checked.unpersist()
-
-    q = _start(source.read(spark).writeStream.foreachBatch(sink), f"{out_dir}/checkpoints/ticks", trigger, every)
-    _finish([q], run, trigger)
-    if trigger == "available":
-        publish()
-    return run
-
-
-def read_published_averages(spark: SparkSession, run: JobRun, by_symbol: bool = True) -> DataFrame:
-    """The windows that an averaging job has published, with their records."""
-    return read_published(spark, run.outputs["topic"], _average_schema(by_symbol))
+                        periods: set[int] | None = None) -> DataFrame:
+    """Final averages of a window job: the latest update of each window, of all or some periods."""
+    symbol = "symbol string, " if by_symbol else ""
+    schema = f"window_start timestamp, window_end timestamp, {symbol}n long, average double, value string, batch_id long, period long"
+    folder = run.outputs["results"]
+    rows = sinks.read_batches(spark, folder, schema) if periods is None else sinks.read_periods(spark, folder, schema, periods)
+    return sinks.latest_per_key(rows.drop(sinks.PERIOD), ["window_start"] + ["symbol"] * by_symbol)
 
 
 def run_trigger_average(spark: SparkSession, source: StreamSource, out_dir: str,
@@ -269,6 +161,8 @@ def run_trigger_average(spark: SparkSession, source: StreamSource, out_dir: str,
     replayable by nature: they depend on how records fall into batches.
     """
     run = JobRun(outputs={"results": f"{out_dir}/results", "topic": f"{out_dir}/topic"})
+    symbol = "symbol string, " if by_symbol else ""
+    run.schemas["results"] = T._parse_datatype_string(f"{symbol}n long, average double, timestamp double, value string")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ticks = Q.to_ticks(spread(spark, batch), distinct=True).filter(F.col("price").isNotNull())
@@ -279,14 +173,14 @@ def run_trigger_average(spark: SparkSession, source: StreamSource, out_dir: str,
                .withColumn("timestamp", stamp))
         body = F.struct(*[F.col(k) for k in keys], F.col("timestamp"), F.col("average"))
         out = agg.withColumn("value", F.to_json(body, {"ignoreNullFields": "false"})).persist()
-        sinks.write_batch(out, run.outputs["results"], batch_id)
+        run.write("results", out, batch_id)
         if target_topic:
-            _publish(out, run.outputs["topic"], brokers, target_topic, batch_id)
+            _publish(out, run, brokers, target_topic, batch_id)
         out.unpersist()
 
-    q = _start(source.read(spark).writeStream.foreachBatch(sink),
+    q = start(source.read(spark).writeStream.foreachBatch(sink),
                f"{out_dir}/checkpoints/trigger", trigger, every)
-    return _finish([q], run, trigger)
+    return finish([q], run, trigger)
 
 
 # ---------------------------------------------------------------- quarantine
@@ -300,15 +194,16 @@ def run_rejects_query(spark: SparkSession, source: StreamSource, folder: str, ch
     def sink(batch: DataFrame, batch_id: int) -> None:
         sinks.write_batch(Q.quote_rejects(spread(spark, batch), checks), folder, batch_id)
 
-    return _start(source.read(spark).writeStream.foreachBatch(sink), checkpoint, trigger, every)
+    return start(source.read(spark).writeStream.foreachBatch(sink), checkpoint, trigger, every)
 
 
 def run_quote_rejects(spark: SparkSession, source: StreamSource, out_dir: str,
                       trigger: str | None = None, every: str = "5 seconds") -> JobRun:
     run = JobRun(outputs={"rejects": f"{out_dir}/rejects"})
+    run.schemas["rejects"] = Q.quote_rejects(source.read(spark)).schema
     q = run_rejects_query(spark, source, run.outputs["rejects"], f"{out_dir}/checkpoints/rejects",
                           Q.HISTORY_REASONS, trigger, every)
-    return _finish([q], run, trigger)
+    return finish([q], run, trigger)
 
 
 # ---------------------------------------------------------------- history
@@ -331,34 +226,13 @@ def run_history_storage(spark: SparkSession, source: StreamSource, store: H.Hist
         store.merge(Q.to_history_rows(ticks))
         checked.unpersist()
 
-    q = _start(source.read(spark).writeStream.foreachBatch(sink), checkpoint, trigger, every)
-    return _finish([q], run, trigger)
+    q = start(source.read(spark).writeStream.foreachBatch(sink), checkpoint, trigger, every)
+    return finish([q], run, trigger)
 
 
 # ---------------------------------------------------------------- averages channel
 
 
-def run_relay(spark: SparkSession, source: StreamSource, channel: str, out_dir: str,
-              brokers: str | None = None, trigger: str | None = None,
-              every: str = "5 seconds") -> JobRun:
-    """Forward each record's bytes unchanged to a channel, in offset order per partition."""
-    run = JobRun(outputs={"channel": f"{out_dir}/channel"})
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.distinct().select(
-            F.lit(channel).alias("channel"), "partition", "offset", "value")
-        if brokers:
-            (out.select("value").write.format("kafka").option("kafka.bootstrap.servers", brokers)
-             .option("topic", channel).save())
-        else:
-            sinks.write_batch(out, run.outputs["channel"], batch_id,
-                              sort_by=["partition", "offset"], cluster_by=["partition"])
-
-    q = _start(source.read(spark).writeStream.foreachBatch(sink),
-               f"{out_dir}/checkpoints/relay", trigger, every)
-    return _finish([q], run, trigger)
-
-
 def run_points(spark: SparkSession, source: StreamSource, out_dir: str,
                watchlist: DataFrame | None = None, trigger: str | None = None,
                every: str = "5 seconds") -> JobRun:
@@ -372,20 +246,21 @@ def run_points(spark: SparkSession, source: StreamSource, out_dir: str,
     points = S.to_points(messages, distinct=False)
     if watchlist is not None:
         points = W.filter_watchlist(points, watchlist)
+    run.schemas = {"points": points.schema, "rejects": S.point_rejects(messages).schema}
 
     def sink_points(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.distinct(), run.outputs["points"], batch_id)
+        run.write("points", batch.distinct(), batch_id)
 
     def sink_rejects(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(S.point_rejects(batch), run.outputs["rejects"], batch_id)
+        run.write("rejects", S.point_rejects(batch), batch_id)
 
     queries = [
-        _start(points.writeStream.foreachBatch(sink_points), f"{out_dir}/checkpoints/points",
+        start(points.writeStream.foreachBatch(sink_points), f"{out_dir}/checkpoints/points",
                trigger, every),
-        _start(messages.writeStream.foreachBatch(sink_rejects),
+        start(messages.writeStream.foreachBatch(sink_rejects),
                f"{out_dir}/checkpoints/point_rejects", trigger, every),
     ]
-    return _finish(queries, run, trigger)
+    return finish(queries, run, trigger)
 
 
 def run_subscribed_ticks(spark: SparkSession, source: StreamSource, intervals: DataFrame,
@@ -399,12 +274,13 @@ def run_subscribed_ticks(spark: SparkSession, source: StreamSource, intervals: D
     run = JobRun(outputs={"ticks": f"{out_dir}/ticks"})
     ticks = Q.to_ticks(source.read(spark), distinct=False).filter(F.col("symbol").isNotNull())
     kept = W.filter_in_ranges(ticks, W.covered_ranges(intervals))
+    run.schemas["ticks"] = kept.schema
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.distinct(), run.outputs["ticks"], batch_id)
+        run.write("ticks", batch.distinct(), batch_id)
 
-    q = _start(kept.writeStream.foreachBatch(sink), f"{out_dir}/checkpoints/ticks", trigger, every)
-    return _finish([q], run, trigger)
+    q = start(kept.writeStream.foreachBatch(sink), f"{out_dir}/checkpoints/ticks", trigger, every)
+    return finish([q], run, trigger)
 
 
 # ---------------------------------------------------------------- watchlist
@@ -420,75 +296,42 @@ def run_watchlist(spark: SparkSession, commands: DataFrame, out_dir: str,
     run = JobRun(outputs={"actions": f"{out_dir}/actions"})
     accepted = commands.filter(F.col("symbol").isNotNull() & (F.col("symbol") != F.lit("")))
     actions = W.last_action(accepted)
+    run.schemas["actions"] = actions.schema
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch, run.outputs["actions"], batch_id)
+        run.write("actions", batch, batch_id)
 
-    q = _start(actions.writeStream.outputMode("update").foreachBatch(sink),
+    q = start(actions.writeStream.outputMode("update").foreachBatch(sink),
                f"{out_dir}/checkpoints/actions", trigger, every)
-    return _finish([q], run, trigger)
+    return finish([q], run, trigger)
 
 
 def read_watchlist(spark: SparkSession, run: JobRun) -> DataFrame:
-    rows = sinks.read_batches(spark, run.outputs["actions"])
-    return (sinks.latest_per_key(rows, ["symbol"])
+    return (sinks.latest_per_key(run.read(spark, "actions"), ["symbol"])
             .filter(F.col("action") == F.lit(W.ADD)).select("symbol"))
 
 
-def command_stream(spark: SparkSession, data_dir: str, table: str = "watch_commands") -> DataFrame:
-    return stream_table(spark, data_dir, table, COMMAND_SCHEMA)
-
-
-# ---------------------------------------------------------------- live poller
-
+def run_series(spark: SparkSession, source: StreamSource, commands: DataFrame, out_dir: str, limit: int = 100,
+               trigger: str | None = None, every: str = "5 seconds") -> JobRun:
+    """Keep each watched symbol's chart series, its newest ``limit`` points since it was added (update mode)."""
+    run = JobRun(outputs={"series": f"{out_dir}/series"})
+    points = S.to_points(source.read(spark), distinct=False)
+    series = live_series(series_events(points, commands), limit)
+    run.schemas["series"] = series.schema
 
-def _feed_records(samples: DataFrame) -> DataFrame:
-    """Samples as live-form quote records stamped with their poll time."""
-    return Q.encode_live_quotes(
-        samples.select(F.lit("quotes.live").alias("topic"), F.lit(0).alias("partition"),
-                       F.lit(None).cast("long").alias("offset"), "symbol", "price", "trade_time",
-                       "poll_time"),
-        keep=["symbol", "poll_time"]).select("symbol", "poll_time", "value")
-
-
-def emit_polls(spark: SparkSession, log_dir: str, ticks: DataFrame, after, until,
-               out_dir: str, batch_id: int, every_seconds: float = 1.0) -> None:
-    """Write the poller's records for poll times in ``[after, until)`` under ``batch_id``.
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        run.write("series", batch, batch_id)
 
-    Subscriptions come from the whole command log written so far, so a
-    command logged late still shapes the polls that follow it.
-    """
-    from tickstream.operators import sampling as P
+    q = start(series.writeStream.outputMode("update").foreachBatch(sink), f"{out_dir}/checkpoints/series", trigger, every)
+    return finish([q], run, trigger)
 
-    log_schema = T.StructType(COMMAND_SCHEMA.fields + [T.StructField(sinks.BATCH, T.LongType())])
-    log_rows = sinks.read_batches(spark, log_dir, log_schema)
-    commands = log_rows.drop(sinks.BATCH)
-    samples = P.sample_quotes(ticks, W.subscription_intervals(commands), every_seconds, until, since=after)
-    sinks.write_batch(_feed_records(samples), out_dir, batch_id)
 
+def read_series(spark: SparkSession, run: JobRun) -> DataFrame:
+    """The series of the symbols that are watched now: ``symbol, points``."""
+    return (sinks.latest_per_key(run.read(spark, "series"), ["symbol"]).filter(F.col("watched"))
+            .select("symbol", "points"))
 
-def run_watch_feed(spark: SparkSession, commands: DataFrame, ticks: DataFrame, out_dir: str,
-                   trigger: str | None = None, every: str = "5 seconds") -> JobRun:
-    """Replay the live poller over a command stream.
 
-    Each micro-batch logs its accepted commands, then emits the polls up to
-    the latest command time seen so far (the replay clock), starting after
-    the previous batch's clock. Refused commands (empty symbol) never reach
-    the log.
-    """
-    run = JobRun(outputs={"log": f"{out_dir}/commands", "records": f"{out_dir}/records"})
-    accepted = commands.filter(F.col("symbol").isNotNull() & (F.col("symbol") != F.lit("")))
+def command_stream(spark: SparkSession, data_dir: str, table: str = "watch_commands") -> DataFrame:
+    return stream_table(spark, data_dir, table, COMMAND_SCHEMA)
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        sinks.write_batch(batch.distinct(), run.outputs["log"], batch_id)
-        log_rows = sinks.read_batches(spark, run.outputs["log"])
-        clocks = (log_rows.groupBy(F.col(sinks.BATCH) < F.lit(batch_id))
-                  .agg(F.max("ts").alias("clock")).collect())
-        before = [r.clock for r in clocks if r[0]]
-        now = max([r.clock for r in clocks if r.clock is not None], default=None)
-        if now is not None:
-            emit_polls(spark, run.outputs["log"], ticks, before[0] if before else None, now,
-                       run.outputs["records"], batch_id)
-
-    q = _start(accepted.writeStream.foreachBatch(sink), f"{out_dir}/checkpoints/feed", trigger, every)
-    return _finish([q], run, trigger)

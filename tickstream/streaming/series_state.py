@@ -23,6 +23,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 EVENT_SCHEMA = ("symbol string, kind string, seq long, action string, ts timestamp, "
                 "partition int, offset long, x double, y double")
 OUTPUT_SCHEMA = "symbol string, watched boolean, points array<struct<x:double,y:double>>"
+POINT_COLUMNS = ["ts", "partition", "offset", "x", "y"]
 STATE_SCHEMA = "last_seq long, watched boolean, open_us long, points string"
 
 
@@ -42,36 +43,44 @@ def _micros(series: pd.Series) -> pd.Series:
     return pd.to_datetime(series).astype("datetime64[us]").astype("int64")
 
 
+def _newest(held: pd.DataFrame, chunk: pd.DataFrame, limit: int) -> pd.DataFrame:
+    """The newest ``limit`` points by arrival, each record once."""
+    points = chunk[chunk["kind"] == "point"]
+    fresh = pd.DataFrame({"ts": _micros(points["ts"]), **{c: points[c] for c in POINT_COLUMNS[1:]}})
+    both = pd.concat([held, fresh]) if len(held) else fresh
+    return both.drop_duplicates(["partition", "offset"]).sort_values(POINT_COLUMNS[:3]).tail(limit)
+
+
+def _watch_state(commands: pd.DataFrame, watched: bool, open_us: int | None) -> tuple[bool, int | None]:
+    """Whether the symbol is watched after the commands, and since when."""
+    for action, ts_us in zip(commands["action"], _micros(commands["ts"]), strict=True):
+        if (action == "add") != watched:
+            watched, open_us = action == "add", int(ts_us) if action == "add" else None
+    return watched, open_us
+
+
 def make_update(limit: int = 100):
-    """The state function for ``applyInPandasWithState``."""
+    """The state function for ``applyInPandasWithState``.
+
+    A symbol's events come in chunks and in any order. Each chunk's points are cut to the newest
+    ``limit`` at once, so a replay of a busy symbol holds one chunk at a time; only its commands, which are
+    few, are gathered before they are applied in order.
+    """
 
     def update(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.exists:
-            last_seq, watched, open_us, stored = state.get
-            points = [tuple(p) for p in json.loads(stored)]
-        else:
-            last_seq, watched, open_us, points = None, False, None, []
-        frame = pd.concat(list(pdfs), ignore_index=True)
-        cmds = frame[frame["kind"] == "command"].sort_values("seq")
-        for seq, action, ts_us in zip(cmds["seq"], cmds["action"], _micros(cmds["ts"])):
-            if last_seq is not None and seq <= last_seq:
-                continue
-            last_seq = int(seq)
-            if action == "add" and not watched:
-                watched, open_us = True, int(ts_us)
-            elif action == "remove" and watched:
-                watched, open_us = False, None
-        pts = frame[frame["kind"] == "point"]
-        if len(pts):
-            fresh = zip(_micros(pts["ts"]), pts["partition"], pts["offset"], pts["x"], pts["y"])
-            seen = {(p[1], p[2]) for p in points}
-            for t, part, off, x, y in fresh:
-                if (int(part), int(off)) not in seen:
-                    seen.add((int(part), int(off)))
-                    points.append((int(t), int(part), int(off), float(x), float(y)))
-            points = sorted(points)[-limit:]
-        state.update((last_seq, watched, open_us, json.dumps(points)))
-        series = [{"x": p[3], "y": p[4]} for p in points if watched and p[0] >= open_us]
+        last_seq, watched, open_us, stored = state.get if state.exists else (None, False, None, "[]")
+        points, commands = pd.DataFrame(json.loads(stored), columns=POINT_COLUMNS), []
+        for chunk in pdfs:
+            points = _newest(points, chunk, limit)
+            asked = chunk.loc[chunk["kind"] == "command", ["seq", "action", "ts"]]
+            commands.append(asked if last_seq is None else asked[asked["seq"] > last_seq])
+        commands = pd.concat(commands).drop_duplicates("seq").sort_values("seq")
+        if len(commands):
+            watched, open_us = _watch_state(commands, watched, open_us)
+            last_seq = int(commands["seq"].iloc[-1])
+        state.update((last_seq, watched, open_us, json.dumps(points.astype(object).values.tolist())))
+        shown = points[points["ts"] >= open_us] if watched else points[:0]
+        series = [{"x": float(x), "y": float(y)} for x, y in zip(shown["x"], shown["y"], strict=True)]
         yield pd.DataFrame({"symbol": [key[0]], "watched": [watched], "points": [series]})
 
     return update

@@ -8,18 +8,23 @@ never adds copies. Readers resolve the batches back into one table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
 BATCH = "batch_id"
+PERIOD = "period"
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | None = None,
-                cluster_by: list[str] | None = None, within: list[str] | None = None) -> None:
+                cluster_by: list[str] | None = None, by_period: bool = False) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>``, replacing a replay.
 
-    ``within`` names columns that split the batch's folder further.
+    With ``by_period``, rows go to ``period=<n>/batch_id=<id>``, so that readers of some periods
+    don't look at the batches of others.
     """
     out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
     if cluster_by:
@@ -27,21 +32,34 @@ def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | No
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BATCH, *(within or [])).parquet(path))
+     .partitionBy(*[PERIOD] * by_period, BATCH).parquet(path))
 
 
-def read_batches(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
-    """Every row written by :func:`write_batch`, with its ``batch_id``.
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Every row written by :func:`write_batch`, with its ``batch_id``; an empty table when there is none.
 
-    When nothing was written: an empty table if ``schema`` is given, else None.
+    ``schema`` names the columns written; ``batch_id`` may be left out.
     """
+    if isinstance(schema, StructType) and BATCH not in schema.names:
+        schema = StructType([*schema.fields]).add(BATCH, LongType())
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
+
+
+def period_of(time: Column, seconds: int) -> Column:
+    """The number of the period of ``seconds`` that a time lies in."""
+    return F.floor(F.unix_micros(time) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+def read_periods(spark: SparkSession, path: str, schema: StructType | str, periods: Iterable[int]) -> DataFrame:
+    """The rows of some periods. Only their folders are listed and read, however many others there are."""
+    names = ",".join(f"{PERIOD}={p}" for p in sorted(set(periods)))
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        return spark.read.schema(schema).option("basePath", path).parquet(f"{path}/{{{names}}}")
     except AnalysisException:
-        return None if schema is None else spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema)
 
 
 def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -50,6 +68,6 @@ def latest_per_key(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", BATCH)
 
 
-def distinct_rows(df: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per key across batches: rows of a key are equal copies."""
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Every row once: those of a record are equal copies, also across batches."""
     return df.drop(BATCH).distinct()

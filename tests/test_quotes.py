@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import decoder as D
-from builders import messages
+from builders import messages, short_quote
 from tickstream.operators import quotes as Q
 from tickstream.plans import quotes as PQ
 
@@ -119,3 +119,12 @@ def test_dedupe_counts_every_delivery(spark, odd):
     total = spark.read.parquet(f"{odd}/quote_messages.parquet").count()
     assert df.agg({"copies": "sum"}).first()[0] == total
     assert df.count() == df.select("topic", "partition", "offset").distinct().count()
+
+
+def test_a_bad_record_can_stop_the_job(spark):
+    good, bad = (messages(spark, [(7, 0.0, short_quote("A", price))]) for price in (1, "none"))
+    assert Q.split_invalid(good, on_error="fail")[0].count() == 1
+    with pytest.raises(Exception, match="bad record: bad_price quotes.test 0 7"):
+        Q.split_invalid(bad, on_error="fail")[0].collect()
+    with pytest.raises(ValueError, match="on_error"):
+        Q.split_invalid(good, on_error="skip")

@@ -90,13 +90,20 @@ def to_ticks(messages: DataFrame, distinct: bool = True) -> DataFrame:
 
 
 def split_invalid(messages: DataFrame, checks: list[str] = HISTORY_REASONS,
-                  distinct: bool = True) -> tuple[DataFrame, DataFrame]:
+                  distinct: bool = True, on_error: str = "reject") -> tuple[DataFrame, DataFrame]:
     """Split records into valid ticks and rejects with their first failing reason.
 
     Rejects keep ``topic, partition, offset, timestamp``, the raw ``value``
-    bytes and ``reject_reason``. Both sides come from one decode.
+    bytes and ``reject_reason``. Both sides come from one decode. With ``on_error='fail'``, reading
+    either side stops with an error at the first record that fails a check.
     """
-    return split_checked(checked_quotes(messages, checks), distinct)
+    if on_error not in ("reject", "fail"):
+        raise ValueError("on_error is 'reject' or 'fail'")
+    checked = checked_quotes(messages, checks)
+    if on_error == "fail":
+        where = F.concat_ws(" ", F.lit("bad record:"), "reject_reason", *RECORD_ID)
+        checked = checked.withColumn("reject_reason", F.when(F.col("reject_reason").isNotNull(), F.raise_error(where)))
+    return split_checked(checked, distinct)
 
 
 def split_checked(checked: DataFrame, distinct: bool = True) -> tuple[DataFrame, DataFrame]:

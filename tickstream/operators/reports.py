@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstream.functions.quotes import utc_date
@@ -27,6 +27,22 @@ def daily_bars(history: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("n")))
 
 
+def daily_movers(bars: DataFrame, k: int = 10) -> DataFrame:
+    """Each day's ``k`` strongest risers and fallers by closing price against the symbol's previous close.
+
+    Columns: ``trade_date, direction, rank, stock_symbol, close, previous_close, change``. Equal changes are
+    ranked by symbol. Symbols without an earlier close, or with one of 0, are left out.
+    """
+    before = F.lag("close").over(Window.partitionBy("stock_symbol").orderBy("trade_date"))
+    change = F.col("close").cast("double") / F.col("previous_close").cast("double") - 1
+    moved = (bars.select("trade_date", "stock_symbol", "close").withColumn("previous_close", before)
+             .where("previous_close != 0").withColumn("change", change).where("change != 0")
+             .withColumn("direction", F.when(F.col("change") > 0, "up").otherwise("down")))
+    strongest = Window.partitionBy("trade_date", "direction").orderBy(F.desc(F.abs("change")), "stock_symbol")
+    return (moved.withColumn("rank", F.row_number().over(strongest)).where(F.col("rank") <= k)
+            .select("trade_date", "direction", "rank", "stock_symbol", "close", "previous_close", "change"))
+
+
 def price_moves(history: DataFrame, intervals: DataFrame) -> DataFrame:
     """How the price of each symbol that is still subscribed has moved since its subscription began.
 

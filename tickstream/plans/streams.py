@@ -109,13 +109,25 @@ def stream_quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return sinks.distinct_rows(run.read(spark, "rejects"))
 
 
-def history_storage_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the quote stream and upsert it into a copy of the stored price history."""
+def _stored_quotes(spark: SparkSession, data_dir: str) -> H.HistoryStore:
+    """A copy of the stored price history, with the quote stream upserted."""
     out = new_work_dir(spark, "history-storage")
     store = H.HistoryStore(spark, f"{out}/price_history").create(seed=stored_history(spark, data_dir))
     J.run_history_storage(spark, _quotes(data_dir), store, f"{out}/quarantine",
                           f"{out}/checkpoints/history", trigger=AVAILABLE)
-    return store.table()
+    return store
+
+
+def history_storage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the quote stream and upsert it into a copy of the stored price history."""
+    return _stored_quotes(spark, data_dir).table()
+
+
+def history_compaction_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updated price history, rewritten into files in key order, with the file of each row."""
+    store = _stored_quotes(spark, data_dir)
+    store.compact()
+    return store.snapshot()
 
 
 def latest_price(spark: SparkSession, data_dir: str) -> DataFrame:

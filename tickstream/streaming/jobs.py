@@ -211,11 +211,13 @@ def run_quote_rejects(spark: SparkSession, source: StreamSource, out_dir: str,
 
 def run_history_storage(spark: SparkSession, source: StreamSource, store: H.HistoryStore,
                         quarantine: str, checkpoint: str, trigger: str | None = None,
-                        every: str = "5 seconds") -> JobRun:
+                        every: str = "5 seconds", copy_to: dict[str, str] | None = None) -> JobRun:
     """Validate quotes, quarantine bad records and upsert valid ones into the history store.
 
     Each micro-batch is decoded once and appended. A replayed batch leaves the
-    table unchanged because writes are ordered by record arrival.
+    table unchanged because writes are ordered by record arrival. ``copy_to`` also sends each batch's
+    rows to another table store: the ``format`` and options of a Spark connector whose appended
+    rows replace those with the same key.
     """
     run = JobRun(outputs={"history": store.location, "rejects": quarantine})
 
@@ -223,7 +225,10 @@ def run_history_storage(spark: SparkSession, source: StreamSource, store: H.Hist
         checked = Q.checked_quotes(batch, Q.HISTORY_REASONS).persist()
         ticks, rejects = Q.split_checked(checked, distinct=False)
         sinks.write_batch(distinct_records(rejects), quarantine, batch_id)
-        store.merge(Q.to_history_rows(ticks))
+        rows = Q.to_history_rows(ticks)
+        store.merge(rows)
+        if copy_to:
+            H.latest_by_key(rows).write.mode("append").options(**copy_to).format(copy_to["format"]).save()
         checked.unpersist()
 
     q = start(source.read(spark).writeStream.foreachBatch(sink), checkpoint, trigger, every)

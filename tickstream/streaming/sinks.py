@@ -27,6 +27,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | No
     don't look at the batches of others.
     """
     out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+    if by_period:
+        # One file for a small period, several for one that has most of the rows.
+        out = out.hint("rebalance", PERIOD)
     if cluster_by:
         out = out.repartition(*cluster_by)
     if sort_by:

@@ -113,9 +113,9 @@ def run_complete_average(spark: SparkSession, source: StreamSource, out_dir: str
         ticks, rejects = Q.split_checked(checked, distinct=False)
         run.write("rejects", distinct_records(rejects), batch_id)
         placed = place_ticks(ticks, every, time_col, step_seconds, progress.until, period_seconds)
-        run.write("ticks", placed, batch_id, by_period=True)
         # One row for each period of this batch.
         touched = placed.groupBy(sinks.PERIOD).agg(F.max(F.unix_micros("published_at")).alias("due"), F.max(F.unix_micros("ts")).alias("newest")).collect()
+        run.write("ticks", placed, batch_id, periods=len(touched))
         checked.unpersist()
         for row in touched:
             progress.waiting[row[sinks.PERIOD]] = max(row.due, progress.waiting.get(row[sinks.PERIOD], row.due))

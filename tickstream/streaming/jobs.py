@@ -95,26 +95,30 @@ def run_window_average(spark: SparkSession, source: StreamSource, out_dir: str,
     available records ends.
     """
     run = JobRun(outputs={"results": f"{out_dir}/results", "topic": f"{out_dir}/topic",
-                          "late": f"{out_dir}/late", "rejects": f"{out_dir}/rejects"})
+                          "late": f"{out_dir}/late", "rejects": f"{out_dir}/rejects", "open": f"{out_dir}/open"})
     running: list[StreamingQuery] = []
-    unfinished: set[int] | None = None  # periods with windows left to publish; at the start of a run, any can have some
     averages = window_average_stream(source.read(spark), every, delay, by_symbol, time_col)
     encode = A.symbol_average_value if by_symbol else A.overall_average_value
+    keys = ["window_start"] + ["symbol"] * by_symbol
+    run.schemas["results"] = encode(averages).schema
+    run.schemas["open"] = T.StructType([*run.schemas["results"].fields]).add("as_of", T.LongType())
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        nonlocal unfinished
-        rows = encode(batch).withColumn(sinks.PERIOD, sinks.period_of(F.col("window_start"), PERIOD_SECONDS)).persist()
-        run.write("results", rows, batch_id, by_period=True)
         query = running[0] if running else None
         _note_late(spark, query, run.outputs["late"])
-        until = _watermark(query)
-        if target_topic and trigger != AVAILABLE and until:
-            touched = {r[0] for r in rows.select(sinks.PERIOD).distinct().collect()}
-            periods = None if unfinished is None else unfinished | touched
-            mark = F.lit(until).cast("timestamp")
-            _publish_windows(read_window_results(spark, run, by_symbol, periods).where(F.col("window_end") <= mark), run, target_topic, brokers)
-            closed = spark.range(1).select(sinks.period_of(mark, PERIOD_SECONDS)).first()[0]
-            unfinished = {p for p in periods or touched if p >= closed - 1}
+        if trigger == AVAILABLE or not target_topic:
+            run.write("results", encode(batch), batch_id)
+            return
+        # Windows that earlier batches left open are kept apart, so that no batch searches all results.
+        rows = encode(batch).persist()
+        run.write("results", rows, batch_id)
+        left = run.read(spark, "open").where(F.col("as_of") == batch_id - 1)
+        known = sinks.latest_per_key(left.drop("as_of", sinks.BATCH).withColumn(sinks.BATCH, F.lit(0)).unionByName(rows.withColumn(sinks.BATCH, F.lit(1))), keys).persist()
+        passed = F.col("window_end") <= F.lit(_watermark(query)).cast("timestamp")
+        _publish_windows(known.where(passed), run, target_topic, brokers)
+        still = known.where(~F.coalesce(passed, F.lit(False))).withColumn("as_of", F.lit(batch_id).cast("long"))
+        run.write("open", still, batch_id % 2)
+        known.unpersist()
         rows.unpersist()
 
     queries = [start(averages.writeStream.outputMode("update").foreachBatch(sink),
@@ -140,14 +144,9 @@ def _publish_windows(results: DataFrame, run: JobRun, topic: str, brokers: str |
     publish(rows.withColumn(sinks.PERIOD, sinks.period_of(F.col("window_start"), PERIOD_SECONDS)), run.outputs["topic"], topic, brokers)
 
 
-def read_window_results(spark: SparkSession, run: JobRun, by_symbol: bool = True,
-                        periods: set[int] | None = None) -> DataFrame:
-    """Final averages of a window job: the latest update of each window, of all or some periods."""
-    symbol = "symbol string, " if by_symbol else ""
-    schema = f"window_start timestamp, window_end timestamp, {symbol}n long, average double, value string, batch_id long, period long"
-    folder = run.outputs["results"]
-    rows = sinks.read_batches(spark, folder, schema) if periods is None else sinks.read_periods(spark, folder, schema, periods)
-    return sinks.latest_per_key(rows.drop(sinks.PERIOD), ["window_start"] + ["symbol"] * by_symbol)
+def read_window_results(spark: SparkSession, run: JobRun, by_symbol: bool = True) -> DataFrame:
+    """Final averages of a window job: the latest update of each window."""
+    return sinks.latest_per_key(run.read(spark, "results"), ["window_start"] + ["symbol"] * by_symbol)
 
 
 def run_trigger_average(spark: SparkSession, source: StreamSource, out_dir: str,

@@ -17,25 +17,30 @@ from pyspark.sql.types import LongType, StructType
 
 BATCH = "batch_id"
 PERIOD = "period"
+FEW = 4
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | None = None,
-                cluster_by: list[str] | None = None, by_period: bool = False) -> None:
+                cluster_by: list[str] | None = None, periods: int = 0) -> None:
     """Write one micro-batch's rows under ``batch_id=<id>``, replacing a replay.
 
-    With ``by_period``, rows go to ``period=<n>/batch_id=<id>``, so that readers of some periods
-    don't look at the batches of others.
+    Rows that have a ``period``, of which there are ``periods``, go to ``period=<n>/batch_id=<id>``,
+    so that readers of some periods don't look at the batches of others.
     """
     out = df.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
-    if by_period:
-        # One file for a small period, several for one that has most of the rows.
-        out = out.hint("rebalance", PERIOD)
+    if periods:
+        out = gather_periods(out, periods)
     if cluster_by:
         out = out.repartition(*cluster_by)
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*[PERIOD] * by_period, BATCH).parquet(path))
+     .partitionBy(*[PERIOD] * bool(periods), BATCH).parquet(path))
+
+
+def gather_periods(df: DataFrame, periods: int) -> DataFrame:
+    """Deal rows of many periods by period, so that each gets one file; those of a few stay where they are."""
+    return df.repartition(periods, PERIOD) if periods > FEW else df
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -51,3 +51,9 @@ def test_repeated_rows_and_missing_ids(documents):
     found = remove_boilerplate(documents(rows).withColumnRenamed("n_chars", "gone"), 3)
     assert sorted((r.doc_id or 0, r.text) for r in found.collect()) == [(0, ""), (3, line), (3, line), (5, "own words stand here")]
     assert remove_boilerplate(documents([]), 3).count() == 0
+
+
+def test_a_text_of_very_many_shared_lines(documents):
+    lines = [f"shared line {i} of many" for i in range(60_000)]
+    rows = [(i, "\n".join([*lines, f"own text of {i}"]), None, f"site{i}") for i in range(3)]
+    assert {r.doc_id: r.text for r in remove_boilerplate(documents(rows), 3).collect()} == {0: rows[0][1], 1: "own text of 1", 2: "own text of 2"}

@@ -2,7 +2,7 @@
 
 import random
 
-from tickstream.llm.decontamination import benchmark_matches
+from tickstream.llm.decontamination import benchmark_matches, skipped_items
 
 ITEM = ("A train leaves the old station with Anna and travels 120 km before noon while her brother Peter "
         "waits 45 minutes near the river and then walks 3 miles home with Anna to meet both parents")
@@ -49,5 +49,12 @@ def test_parts_and_edited_copies(documents):
     assert found(documents, rows, [(1, " ".join(long)), (2, " ".join(short))]) == {(1, 1): 0, (2, 2): 0}
 
 
+def test_items_that_say_too_little_match_nothing(documents, spark):
+    items = [(1, "Yes"), (2, "The"), (3, "42"), (4, "New York"), (5, None), (6, " - !"), (7, "Who discovered radium?")]
+    rows = [(1, "Yes, the 42 people of New York know who discovered radium"), (2, "The answer is yes")]
+    assert found(documents, rows, items) == {(1, 7): 0}
+    assert {r.item_id for r in skipped_items(spark.createDataFrame(items, "item_id long, text string")).collect()} == {1, 2, 3, 4, 5, 6}
+
+
 def test_empty_tables(documents):
     assert found(documents, [], [(1, ITEM)]) == {} and found(documents, [(1, ITEM)], []) == {}

@@ -2,20 +2,21 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from tickstream.llm.tables import held_out
 from tickstream.llm.toxicity import fit_toxicity, score_toxicity
 
-# Texts of very few different words would mostly share their least word hash and count as copies.
 PLAIN = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in ("lan", "mo", "rik", "ta", "vun", "sel")]
 RUDE = ["grobnik", "flumper", "snarvok", "drizzock"]
 LABELS = "doc_id long, quality int, toxic int"
 
 
-def test_held_out_texts_are_told_apart(documents, spark):
+@pytest.mark.parametrize("vocabulary", [42, len(PLAIN)])
+def test_held_out_texts_are_told_apart(documents, spark, vocabulary):
     rng = random.Random(4)
-    rows = [(i, " ".join(rng.choices(PLAIN, k=30) + (rng.sample(RUDE, 2) if i % 3 == 0 else []))) for i in range(600)]
+    rows = [(i, " ".join(rng.choices(PLAIN[-vocabulary:], k=30) + (rng.sample(RUDE, 2) if i % 3 == 0 else []))) for i in range(600)]
     table = documents(rows)
     model = fit_toxicity(table, spark.createDataFrame([(i, 1, int(i % 3 == 0)) for i, _ in rows], LABELS))
     unseen = score_toxicity(table, model).where(held_out(F.col("doc_id"))).collect()

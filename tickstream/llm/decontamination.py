@@ -19,6 +19,8 @@ WINDOW = 5
 # A run of so many words of an item is a leak, whatever share of the item it is.
 RUN = 13
 FILTER_BITS = 1 << 20
+# Shorter items, such as a lone answer, stand in many texts by chance.
+LEAST_WORDS = 3
 NUMBER, UNIT, NAME = "<number>", "<unit>", "<name>"
 SIGNS = ".,;:!?\"'()[]{}<>«»„“”‘’…*#$%&|~^_=+/\\-–—"
 # Common units of measure and money.
@@ -83,6 +85,15 @@ def _cut(written: Column, hashes: Column, size: int, keep: Callable[[Column], Co
                                                  F.slice(written, x["at"], max(size, RUN)).alias("words")))
 
 
+def _word_count(text: Column) -> Column:
+    return F.size(F.filter(_written(text), lambda w: _bare(w) != ""))
+
+
+def skipped_items(benchmark: DataFrame) -> DataFrame:
+    """``item_id, text`` of the items that say too little to be looked for: those of fewer than three words."""
+    return benchmark.where(F.coalesce(_word_count(F.col("text")), F.lit(0)) < LEAST_WORDS).select("item_id", "text")
+
+
 def _item_windows(benchmark: DataFrame) -> DataFrame:
     """``item_id, at, size, window, item_run, item_words, slots, whole, literal`` of all items.
 
@@ -93,8 +104,8 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     slots = lambda forms: F.transform(forms, lambda f: F.when(f.isin(NUMBER, UNIT, NAME), f).otherwise(""))
     few = lambda own: F.size(F.filter(own, lambda s: s == "")) < 3
     written, forms = F.col("written"), F.col("forms")
-    items = (benchmark.where("item_id is not null").select("item_id", _written(F.col("text")).alias("written"))
-             .where(F.exists("written", lambda w: _bare(w) != "")).withColumn("forms", _forms(written)))
+    items = (benchmark.where(F.col("item_id").isNotNull() & (_word_count(F.col("text")) >= LEAST_WORDS))
+             .select("item_id", _written(F.col("text")).alias("written")).withColumn("forms", _forms(written)))
     cut = let(_hashes(forms), lambda h: _cut(written, h, WINDOW, lambda _: F.lit(True)))
     cut = F.transform(cut, lambda x: F.struct(x["at"].alias("at"), F.lit(WINDOW).alias("size"), x["window"].alias("window"), x["run"].alias("item_run"),
                                                 x["words"].alias("item_words"), slots(F.slice(forms, x["at"], RUN)).alias("slots")))
@@ -115,8 +126,8 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, coverage: floa
     windows, or of its words and at least 13 of them, or 13 words of it in a row. The replaced values must be
     consistent: within a document and item, each number, unit or name of the item stands for one value, and
     each value for one of the item's. The ``coverage`` returned is the share of the item's words, those outside
-    all its windows left out; ``changed`` counts the values that differ from the item's. Items shorter than a window are looked for as a whole. Null and empty
-    texts match nothing. Rows that repeat a document give one result; rows without ids are skipped.
+    all its windows left out; ``changed`` counts the values that differ from the item's. Items shorter than a window are looked for as a whole; those of fewer than
+    three words, which :func:`skipped_items` lists, are not. Null and empty texts match nothing. Rows that repeat a document give one result; rows without ids are skipped.
     """
     items = _item_windows(benchmark)
     # The few lengths of items that are compared as a whole.

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
@@ -21,7 +21,6 @@ from tickstream.llm.tables import held_out, sample_ids, stored
 from tickstream.llm.word_lists import letter_words
 
 ROWS_PER_LANGUAGE = 2000
-UNITS_PER_LEVEL = 20_000
 LONGEST = 5
 CACHED_WORDS = 300_000
 # The log frequency of a unit that a language lacks, relative to one sighting in all its texts.
@@ -61,7 +60,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit_languages(documents: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Fit on at most ``rows_per_language`` texts for each non-null ``lang``, none of the held-out fifth.
 
-    The model keeps the 20,000 most frequent words and n-grams of each length and language.
+    The model keeps every word and n-gram of these texts. Of languages that score alike, the
+    first by name wins. Repeated rows count each time.
     """
     labelled = documents.where(~held_out(F.col("doc_id")) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     # At most rows_per_language ids for each language: small enough to broadcast.
@@ -72,10 +72,13 @@ def fit_languages(documents: DataFrame, rows_per_language: int = ROWS_PER_LANGUA
     languages = sorted({lang for lang, _ in totals})
     levels: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
     absent = [np.array([MISSING - np.log(totals.get((lang, level), 1)) for lang in languages]) for level in range(LONGEST + 1)]
-    ranked = F.row_number().over(Window.partitionBy("lang", "level").orderBy(F.desc("n"), "unit"))
-    for r in counts.withColumn("rank", ranked).where(F.col("rank") <= UNITS_PER_LEVEL).drop("rank").collect():
-        row = levels[r.level].setdefault(r.unit, absent[r.level].copy())
-        row[languages.index(r.lang)] = np.log(r.n / totals[r.lang, r.level])
+    # The units of the bounded sample.
+    units = counts.toArrow()
+    for lang, level, unit, n in zip(*(units[c].to_pylist() for c in ("lang", "level", "unit", "n")), strict=True):
+        row = levels[level].get(unit)
+        if row is None:
+            row = levels[level][unit] = absent[level].copy()
+        row[languages.index(lang)] = np.log(n / totals[lang, level])
     return LanguageModel(languages, [{unit: tuple(row) for unit, row in level.items()} for level in levels])
 
 

@@ -23,7 +23,6 @@ from tickstream.llm.tables import held_out, sample_ids, stored
 from tickstream.llm.word_lists import letter_words
 
 ROWS_PER_LABEL = 4000
-MAX_TERMS = 1000
 LEXICONS = 8
 SIGNIFICANCE = 25.0
 BEGINNINGS = (4, 5, 6)
@@ -57,13 +56,18 @@ def _words(text: str | None) -> set[str]:
     return set().union(*letter_words(text))
 
 
+def _copies_key(text: str) -> int:
+    """A number that near copies of a text mostly share: the least hash of three words in a row."""
+    words = [w for part in letter_words(text) for w in part]
+    return min(zlib.crc32(" ".join(words[i:i + 3]).encode()) for i in range(max(1, len(words) - 2)))
+
+
 def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
             words = _words(text)
             if words:
-                # Near copies mostly share their least word hash and so count as one text.
-                group = min(zlib.crc32(w.encode()) for w in words)
+                group = _copies_key(text)
                 terms = list({t for w in words for t in _terms(w)})
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(terms), pa.array([toxic] * len(terms), pa.int32()), pa.array([group] * len(terms), pa.int64())],
@@ -71,10 +75,10 @@ def _sample_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def toxic_terms(sample: DataFrame) -> list[str]:
-    """At most 1,000 words and word beginnings that stand out in the toxic texts of ``sample(text, toxic)``.
+    """The words and word beginnings that stand out in the toxic texts of ``sample(text, toxic)``.
 
-    They are ranked by the likelihood ratio of their document counts; a term is left out where a
-    shorter beginning that was chosen already covers it.
+    They are chosen by the likelihood ratio of their document counts, in which near copies count
+    as one text. A term is left out where a shorter beginning that was chosen already covers it.
     """
     terms = sample.mapInArrow(_sample_terms, "term string, toxic int, copies long").distinct()
     totals = {r.toxic: r.n for r in terms.groupBy("toxic").agg(F.countDistinct("copies").alias("n")).collect()}
@@ -87,10 +91,10 @@ def toxic_terms(sample: DataFrame) -> list[str]:
     ratio = 2 * (F.col("t") * F.log(F.col("t") / (both * share))
                  + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / (both * (1 - share)))).otherwise(0.0))
     ranked = (counts.where(F.col("t") * clean > 10 * F.col("c") * toxic).withColumn("g", ratio).where(F.col("g") >= SIGNIFICANCE)
-              .orderBy(F.desc("g"), F.length("term"), "term").limit(4 * MAX_TERMS).collect())
+              .orderBy(F.desc("g"), F.length("term"), "term").collect())
     beginnings = {r.term for r in ranked if r.term.endswith("*")}
     covered = lambda t: any(t[:n] + "*" in beginnings for n in BEGINNINGS if n < len(t.rstrip("*")) or n == len(t))
-    return [r.term for r in ranked if not covered(r.term)][:MAX_TERMS]
+    return [r.term for r in ranked if not covered(r.term)]
 
 
 def _hits(text: str | None, index: dict[str, int], clean: set[str]) -> list[int]:

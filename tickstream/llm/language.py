@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
@@ -30,10 +31,11 @@ UNKNOWN = "und"
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For words (level 0) and n-grams (levels 1 to 5), each unit's log frequency per language."""
+    """For words (level 0) and n-grams (levels 1 to 5), each unit's row in a table of log frequencies per language."""
 
     languages: list[str]
-    levels: list[dict[str, tuple[float, ...]]]
+    levels: list[dict[str, int]]
+    tables: list[np.ndarray]
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -70,16 +72,18 @@ def fit_languages(documents: DataFrame, rows_per_language: int = ROWS_PER_LANGUA
                     .mapInArrow(_count, "lang string, level int, unit string, n long").groupBy("lang", "level", "unit").agg(F.sum("n").alias("n")))
     totals = {(r.lang, r.level): r.n for r in counts.groupBy("lang", "level").agg(F.sum("n").alias("n")).collect()}
     languages = sorted({lang for lang, _ in totals})
-    levels: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST + 1)]
-    absent = [np.array([MISSING - np.log(totals.get((lang, level), 1)) for lang in languages]) for level in range(LONGEST + 1)]
     # The units of the bounded sample.
-    units = counts.toArrow()
-    for lang, level, unit, n in zip(*(units[c].to_pylist() for c in ("lang", "level", "unit", "n")), strict=True):
-        row = levels[level].get(unit)
-        if row is None:
-            row = levels[level][unit] = absent[level].copy()
-        row[languages.index(lang)] = np.log(n / totals[lang, level])
-    return LanguageModel(languages, [{unit: tuple(row) for unit, row in level.items()} for level in levels])
+    units, levels, tables = counts.toArrow().combine_chunks(), [], []
+    for level in range(LONGEST + 1):
+        own = units.filter(pc.equal(units["level"], level))
+        names = pc.unique(own["unit"])
+        table = np.tile([MISSING - np.log(totals.get((lang, level), 1)) for lang in languages], (len(names), 1))
+        for at, lang in enumerate(languages):
+            part = own.filter(pc.equal(own["lang"], lang))
+            table[pc.index_in(part["unit"], names).to_numpy(), at] = np.log(part["n"].to_numpy() / totals.get((lang, level), 1))
+        levels.append({unit: row for row, unit in enumerate(names.to_pylist())})
+        tables.append(table)
+    return LanguageModel(languages, levels, tables)
 
 
 class _Scores(dict):
@@ -87,17 +91,15 @@ class _Scores(dict):
 
     def __init__(self, model: LanguageModel):
         super().__init__()
-        self.levels, self.table = model.levels, np.zeros((CACHED_WORDS, len(model.languages)))
+        self.levels, self.tables, self.table = model.levels, model.tables, np.zeros((CACHED_WORDS, len(model.languages)))
 
     def __missing__(self, word: str) -> int:
         at = len(self)
-        known = self.levels[0].get(word)
-        for n in range(LONGEST, 0, -1):
-            if known is not None:
-                break
+        found, n = [self.levels[0][word]] if word in self.levels[0] else [], LONGEST + 1
+        while not found and n > 1:
+            n -= 1
             found = [self.levels[n][g] for g in grams(word, n) if g in self.levels[n]]
-            known = np.mean(found, axis=0) if found else None
-        self.table[at] = 0 if known is None else known
+        self.table[at] = self.tables[n % (LONGEST + 1)][found].mean(axis=0) if found else 0
         self[word] = at
         return at
 

@@ -196,3 +196,16 @@ def test_commands_of_the_command_line(spark, tmp_path, monkeypatch):
     run("watch-feed", "quotes.test", "-", str(tmp_path))
     assert HistoryStore(spark, f"{tmp_path}/store/market/prices").snapshot().count() == 1
     assert all(spark.read.parquet(f"{tmp_path}/work/{name}").count() for name in ("symbol-average/topic", "relay/channel"))
+
+
+def test_windows_are_published_when_the_watermark_has_passed_them(spark, tmp_path, continuous):
+    source = J.StreamSource(str(tmp_path), max_files_per_trigger=1)
+    add_records(spark, tmp_path, [(0, 1.0, short_quote("A", 10)), (1, 2.0, short_quote("A", 20)), (2, 30.0, short_quote("A", 50))])
+    run = J.run_window_average(spark, source, f"{tmp_path}/job", trigger=None, quarantine=False)
+    for i in range(3, 6):
+        continuous()
+        add_records(spark, tmp_path, [(i, 30.0 * i, short_quote("A", i))])
+    continuous()
+    published = [(r.window_start, r.n, r.average) for r in J.read_published_averages(spark, run).orderBy("window_start").collect()]
+    assert published[:2] == [(at(0), 2, 15.0), (at(30), 1, 50.0)] and len(published) <= 5
+    assert J.read_average_revisions(spark, run).count() == len(published)

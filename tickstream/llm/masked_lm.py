@@ -167,10 +167,15 @@ def _forward(network: dict[str, np.ndarray], near: np.ndarray, target: Target) -
     return seen, hidden, scores, target.odds + np.einsum("ij,ij->i", hidden[:, :TURNING].take(target.word, axis=0), network["halving"].take(target.row, axis=0))
 
 
+def _log_one_plus_exp(x: np.ndarray) -> np.ndarray:
+    # Several times faster than numpy's logaddexp.
+    return np.maximum(x, 0) + np.log(1 + np.exp(-np.abs(x)))
+
+
 def _log_probabilities(network: dict[str, np.ndarray], near: np.ndarray, target: Target) -> np.ndarray:
     _, _, scores, right = _forward(network, near, target)
     side = np.where(target.right, -1, 1).astype(np.float32)
-    shifts = np.logaddexp(0, side * target.odds) - np.logaddexp(0, side * right)
+    shifts = _log_one_plus_exp(side * target.odds) - _log_one_plus_exp(side * right)
     return scores[np.arange(len(near)), target.classes] - np.log(np.exp(scores).sum(axis=1)) + target.share + np.bincount(target.word, shifts, len(near))
 
 

@@ -20,12 +20,12 @@ def quote_messages(spark: SparkSession, data_dir: str, topic: str | None = None)
 
 def read_quote_topic(spark: SparkSession, data_dir: str, topic: str = "quotes.live") -> DataFrame:
     """Records of one quote topic, each record once, all columns unchanged."""
-    return distinct_records(read_topic(spark, data_dir, topic=topic, table="quote_messages"))
+    return distinct_records(read_topic(spark, data_dir, topic=topic, table="quote_messages"), whole=True)
 
 
 def read_average_topic(spark: SparkSession, data_dir: str, topic: str = "averages.symbol") -> DataFrame:
     """Records of one averages topic, each record once, all columns unchanged."""
-    return distinct_records(read_topic(spark, data_dir, topic=topic, table="average_messages"))
+    return distinct_records(read_topic(spark, data_dir, topic=topic, table="average_messages"), whole=True)
 
 
 def parse_quotes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstream.schemas import QUOTE_ARRAY, QUOTE_STRUCT
+from tickstream.schemas import QUOTE_STRUCT
 
 # Strict JSON: single quotes are not JSON.
 JSON_OPTIONS = {"allowSingleQuotes": "false"}
 
-# A decimal number with optional sign, fraction and exponent.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A decimal number with optional sign, fraction and exponent, between any white space.
+DECIMAL_NUMBER = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
 # Trade time: yyyy-MM-ddTHH:mm, optional :ss and up to six fraction digits, then Z.
 TRADE_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?Z$"
@@ -46,12 +46,12 @@ def _only(parsed: Column) -> Column:
     return F.when((parsed["end"] == 1) & (F.size(parsed["all"]) == 1), F.get(parsed["all"], 0))
 
 
-def quote_array(text: Column) -> Column:
-    """Parse the enclosed message as an array of quote objects."""
-    return F.from_json(enclosed(text), _enclosing(QUOTE_ARRAY), JSON_OPTIONS)
+def quote_array(text: Column, fields: T.StructType = QUOTE_STRUCT) -> Column:
+    """Parse the enclosed message as an array of quote objects with the given fields."""
+    return F.from_json(enclosed(text), _enclosing(T.ArrayType(fields)), JSON_OPTIONS)
 
 
-def first_quote(text: Column, typed: Column) -> Column:
+def first_quote(text: Column, typed: Column, fields: T.StructType = QUOTE_STRUCT) -> Column:
     """Element 0 of a usable message as a quote struct, else null.
 
     Usable means: one complete JSON array whose first element is an object.
@@ -61,7 +61,7 @@ def first_quote(text: Column, typed: Column) -> Column:
     """
     quotes = _only(typed)
     texts = _only(F.from_json(enclosed(text), _enclosing(T.ArrayType(T.StringType())), JSON_OPTIONS))
-    fallback = F.from_json(F.get(texts, 0), QUOTE_STRUCT, JSON_OPTIONS)
+    fallback = F.from_json(F.get(texts, 0), fields, JSON_OPTIONS)
     return (F.when(F.regexp_like(text, F.lit(r"^\s*\[\s*\{")),
                    F.when(quotes.isNotNull(), F.get(quotes, 0)).otherwise(fallback)))
 
@@ -78,10 +78,8 @@ def parse_price(raw: Column) -> Column:
     empty text, grouping commas, booleans, NaN, infinities and other text give
     null.
     """
-    trimmed = F.regexp_replace(raw, r"^\s+|\s+$", "")
-    number = trimmed.try_cast(T.DoubleType())
-    finite = number.isNotNull() & ~F.isnan(number) & (F.abs(number) < F.lit(float("inf")))
-    return F.when(F.regexp_like(trimmed, F.lit(DECIMAL_NUMBER)) & finite, number)
+    number = F.regexp_extract(raw, DECIMAL_NUMBER, 1).try_cast(T.DoubleType())
+    return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def parse_trade_time(raw: Column) -> Column:
@@ -100,8 +98,8 @@ def utc_date(ts: Column) -> Column:
 def clock(seconds: Column) -> Column:
     """Epoch seconds as a UTC clock time HH:mm:ss, cut to the second, for stamps of any size."""
     of_day = F.floor(F.pmod(seconds, F.lit(86400.0))).cast("int")
-    return F.when(seconds.isNotNull(), F.format_string(
-        "%02d:%02d:%02d", F.floor(of_day / 3600), F.floor(of_day / 60) % 60, of_day % 60))
+    parts = [F.floor(of_day / 3600), F.floor(of_day / 60) % 60, of_day % 60]
+    return F.when(seconds.isNotNull(), F.concat_ws(":", *[F.lpad(part.cast(T.StringType()), 2, "0") for part in parts]))
 
 
 def format_trade_second(ts: Column) -> Column:

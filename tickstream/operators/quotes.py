@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from tickstream.functions.quotes import (array_elements, first_quote, format_trade_minute,
                                          format_trade_second, parse_price, parse_trade_time,
                                          quote_array, utf8_text, utc_date)
-from tickstream.schemas import QUOTE_FIELDS, RECORD_ID
+from tickstream.schemas import QUOTE_FIELDS, QUOTE_STRUCT, RECORD_ID, TICK_STRUCT
 from tickstream.sources.topics import distinct_records
 
 # Reasons a record is set aside, in the order they are tested.
@@ -27,17 +27,17 @@ HISTORY_REASONS = [BAD_ENVELOPE, BAD_PRICE, MISSING_SYMBOL, BAD_TIME]
 AVERAGE_REASONS = [BAD_ENVELOPE, BAD_PRICE]
 
 
-def inspect_quotes(messages: DataFrame) -> DataFrame:
-    """Decode each record once: the first quote ``q`` and the array size.
+def inspect_quotes(messages: DataFrame, fields: T.StructType = TICK_STRUCT, count: bool = False) -> DataFrame:
+    """Decode each record once: the first quote ``q`` with the given ``fields`` and, with ``count``, the array's size ``elements``.
 
     The parse sits in a generator, so later filters on its fields read the
     generated columns instead of parsing the JSON a second time.
     """
     cols = messages.columns
     decoded = (messages.select(*cols, utf8_text(F.col("value")).alias("_text"))
-               .select(*cols, "_text", quote_array(F.col("_text")).alias("_typed")))
+               .select(*cols, "_text", quote_array(F.col("_text"), fields).alias("_typed")))
     text, typed = F.col("_text"), F.col("_typed")
-    parsed = F.struct(first_quote(text, typed).alias("q"), array_elements(text).alias("elements"))
+    parsed = F.struct(first_quote(text, typed, fields).alias("q"), *[array_elements(text).alias("elements")] * count)
     return decoded.select(*cols, F.inline_outer(F.array(parsed)))
 
 
@@ -70,11 +70,17 @@ def checked_quotes(messages: DataFrame, checks: list[str] = HISTORY_REASONS) ->
     return with_tick_fields(inspect_quotes(messages)).withColumn("reject_reason", reject_reason(checks))
 
 
+def split_fields(checked: DataFrame) -> DataFrame:
+    """What :func:`split_checked` needs of checked records; only rejected ones keep their bytes, so that storing them takes little room."""
+    return checked.select(*RECORD_ID, "timestamp", F.when(F.col("reject_reason").isNotNull(), F.col("value")).alias("value"),
+                          "symbol", "price", "trade_time", "reject_reason")
+
+
 def parse_quotes(messages: DataFrame) -> DataFrame:
     """One row per distinct record with the eight quote fields of element 0 as text."""
-    parsed = inspect_quotes(messages).select(
+    parsed = inspect_quotes(messages, QUOTE_STRUCT).select(
         *RECORD_ID, *[F.col("q")[f].alias(f) for f in QUOTE_FIELDS])
-    return distinct_records(parsed)
+    return distinct_records(parsed, whole=True)
 
 
 def to_ticks(messages: DataFrame, distinct: bool = True) -> DataFrame:
@@ -149,7 +155,7 @@ def reject_summary(rejects: DataFrame) -> DataFrame:
 
 def multi_quote_records(messages: DataFrame) -> DataFrame:
     """Usable records whose array holds two or more quotes."""
-    found = (inspect_quotes(messages)
+    found = (inspect_quotes(messages, count=True)
              .filter(F.col("q").isNotNull() & (F.col("elements") >= 2))
              .select(*RECORD_ID, F.col("elements").cast(T.IntegerType()).alias("elements"),
                      F.col("q")["StockSymbol"].alias("first_symbol")))

@@ -31,7 +31,10 @@ QUOTE_FIELDS = [
 # Element 0 of a quote message, every field read as text so that numbers and
 # booleans keep their JSON text.
 QUOTE_STRUCT = T.StructType([T.StructField(f, T.StringType()) for f in QUOTE_FIELDS])
-QUOTE_ARRAY = T.ArrayType(QUOTE_STRUCT)
+
+# The fields that a tick is made of.
+TICK_FIELDS = ["LastTradeDateTime", "LastTradePrice", "StockSymbol"]
+TICK_STRUCT = T.StructType([QUOTE_STRUCT[f] for f in TICK_FIELDS])
 
 TICK_COLUMNS = ["topic", "partition", "offset", "ts", "symbol", "price", "trade_time"]
 

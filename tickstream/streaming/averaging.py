@@ -109,7 +109,7 @@ def run_complete_average(spark: SparkSession, source: StreamSource, out_dir: str
         nonlocal progress
         if progress is None or progress.batch >= batch_id:
             progress = Progress.load(spark, run.outputs["progress"], before=batch_id)
-        checked = Q.checked_quotes(batch, Q.AVERAGE_REASONS).persist()
+        checked = Q.split_fields(Q.checked_quotes(batch, Q.AVERAGE_REASONS)).persist()
         ticks, rejects = Q.split_checked(checked, distinct=False)
         run.write("rejects", distinct_records(rejects), batch_id)
         placed = place_ticks(ticks, every, time_col, step_seconds, progress.until, period_seconds)

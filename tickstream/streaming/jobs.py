@@ -221,7 +221,7 @@ def run_history_storage(spark: SparkSession, source: StreamSource, store: H.Hist
     run = JobRun(outputs={"history": store.location, "rejects": quarantine})
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = Q.checked_quotes(batch, Q.HISTORY_REASONS).persist()
+        checked = Q.split_fields(Q.checked_quotes(batch, Q.HISTORY_REASONS)).persist()
         ticks, rejects = Q.split_checked(checked, distinct=False)
         sinks.write_batch(distinct_records(rejects), quarantine, batch_id)
         rows = Q.to_history_rows(ticks)

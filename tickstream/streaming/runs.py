@@ -6,11 +6,13 @@ import json
 import logging
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from tickstream.sources.topics import read_topic
+from tickstream.schemas import MESSAGE_SCHEMA
+from tickstream.sources.topics import has_few_splits, read_table, read_topic
 from tickstream.streaming import sinks
 
 log = logging.getLogger("tickstream.streaming")
@@ -30,16 +32,25 @@ class StreamSource:
     spread: bool = False
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The record stream; with ``spread``, each micro-batch is dealt over all cores.
+        """The record stream; with ``spread``, small micro-batches are dealt over all cores.
 
         Spreading suits folders whose micro-batches hold one or a few files,
-        where decoding would otherwise run in as many tasks as files.
+        where decoding would otherwise run in as many tasks as files. A table that already fills
+        the cores when the job starts is read in its own splits, however large it is.
         """
         if self.brokers:
             return read_topic(spark, "kafka", topic=self.topic, streaming=True, brokers=self.brokers)
         df = read_topic(spark, self.location, topic=self.topic, table=self.table, streaming=True,
                         max_files_per_trigger=self.max_files_per_trigger)
-        return df.repartition(spark.sparkContext.defaultParallelism) if self.spread else df
+        return df.repartition(spark.sparkContext.defaultParallelism) if self.spread and self._small_batches(spark) else df
+
+    def _small_batches(self, spark: SparkSession) -> bool:
+        if self.max_files_per_trigger:
+            return True
+        try:
+            return has_few_splits(spark, read_table(spark, self.location, self.table, MESSAGE_SCHEMA))
+        except AnalysisException:  # nothing is stored yet
+            return True
 
 
 @dataclass

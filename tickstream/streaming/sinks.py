@@ -39,8 +39,11 @@ def write_batch(df: DataFrame, path: str, batch_id: int, sort_by: list[str] | No
 
 
 def gather_periods(df: DataFrame, periods: int) -> DataFrame:
-    """Deal rows of many periods by period, so that each gets one file; those of a few stay where they are."""
-    return df.repartition(periods, PERIOD) if periods > FEW else df
+    """Deal rows of many periods by period, so that each gets few files; those of a few stay where they are.
+
+    Spark splits a period that is too large for one task.
+    """
+    return df.hint("rebalance", PERIOD) if periods > FEW else df
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -63,5 +63,6 @@ def test_a_quote_is_encoded_once_for_all_its_polls(spark, plan):
 
 
 def test_a_large_period_can_fill_several_tasks(spark, plan):
+    spark.conf.set("spark.sql.adaptive.enabled", "true")  # only adaptive execution can split partitions
     rows = spark.range(100).selectExpr("id", "id % 10 as period")
     assert "REBALANCE" in plan(sinks.gather_periods(rows, 10))

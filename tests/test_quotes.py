@@ -4,9 +4,11 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import decoder as D
 from builders import messages, short_quote
+from tickstream.functions.quotes import parse_trade_time
 from tickstream.operators import quotes as Q
 from tickstream.plans import quotes as PQ
 
@@ -128,3 +130,11 @@ def test_a_bad_record_can_stop_the_job(spark):
         Q.split_invalid(bad, on_error="fail")[0].collect()
     with pytest.raises(ValueError, match="on_error"):
         Q.split_invalid(good, on_error="skip")
+
+
+@pytest.mark.parametrize("text, seconds", [
+    ("2026-03-02T10:20:30Z", 1772446830), ("2026-03-02T10:20Z", 1772446800), ("1969-12-31T23:59:59Z", -1),
+    ("2026-02-30T10:20:30Z", None), ("2026-03-02T24:00:00Z", None), ("2026-03-02T23:59:60Z", None), ("2026-03-02 10:20:30Z", None), ("2026-03-02T10:20:3.Z", None)])
+def test_trade_times_of_every_length(spark, text, seconds):
+    found = spark.createDataFrame([(text,)], "text string").select(F.unix_seconds(parse_trade_time(F.col("text"))))
+    assert found.first()[0] == seconds

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from builders import GOLDEN_COMMANDS, at, commands, messages, short_quote
+from tickstream.operators.quotes import to_ticks
 from tickstream.plans import watchlist
 from tickstream.sources.topics import count_copies, distinct_records, read_topic
 from tickstream.streaming import sinks
@@ -53,6 +54,13 @@ def test_sampling_decodes_the_quotes_once(spark, tmp_path, plan):
     assert plan(watchlist.sample_quotes(spark, str(tmp_path))).count("tryValidateUTF8String") == 1
 
 
+def test_prices_are_read_once_and_json_before_the_generator(spark, plan):
+    rows = messages(spark, [(0, 1.0, short_quote("A", 10))])
+    priced = plan(to_ticks(rows, distinct=False).where("price is not null"))
+    assert priced.count("regexp_extract") == 1
+    assert not [line for line in priced.splitlines() if "Generate inline" in line and "from_json" in line]
+
+
 def test_a_quote_is_encoded_once_for_all_its_polls(spark, plan):
     stretches = spark.createDataFrame([("A", 500_000, 3, 5, 1.5, at(0))], "symbol string, phase long, lo long, hi long, price double, trade_time timestamp")
     records = feed_records(stretches)

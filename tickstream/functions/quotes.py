@@ -62,7 +62,8 @@ def first_quote(text: Column, typed: Column, fields: T.StructType = QUOTE_STRUCT
     quotes = _only(typed)
     texts = _only(F.from_json(enclosed(text), _enclosing(T.ArrayType(T.StringType())), JSON_OPTIONS))
     fallback = F.from_json(F.get(texts, 0), fields, JSON_OPTIONS)
-    return (F.when(F.regexp_like(text, F.lit(r"^\s*\[\s*\{")),
+    # Most messages begin without white space, which is seen faster than with a pattern.
+    return (F.when(text.startswith("[{") | F.regexp_like(text, F.lit(r"^\s*\[\s*\{")),
                    F.when(quotes.isNotNull(), F.get(quotes, 0)).otherwise(fallback)))
 
 
@@ -71,23 +72,28 @@ def array_elements(text: Column) -> Column:
     return F.when(F.regexp_like(text, F.lit(r"^\s*\[")), F.json_array_length(text))
 
 
-def parse_price(raw: Column) -> Column:
-    """Price as a double from its JSON text.
+def decimal_number(raw: Column) -> Column:
+    """A price as a double from its JSON text.
 
     A JSON number or a numeric string (white space trimmed) gives its value;
     empty text, grouping commas, booleans, NaN, infinities and other text give
-    null.
+    null. Numbers too large for a double come out infinite, see :func:`finite`.
     """
-    number = F.regexp_extract(raw, DECIMAL_NUMBER, 1).try_cast(T.DoubleType())
+    return F.regexp_extract(raw, DECIMAL_NUMBER, 1).try_cast(T.DoubleType())
+
+
+def finite(number: Column) -> Column:
+    """The number, or null when it is infinite."""
     return F.when(F.abs(number) < F.lit(float("inf")), number)
 
 
 def parse_trade_time(raw: Column) -> Column:
-    """Trade time read as UTC, or null when it is not in the quote format."""
-    return F.when(
-        F.regexp_like(raw, F.lit(TRADE_TIME_TEXT)),
-        F.try_to_timestamp(raw, F.lit(TRADE_TIME_FORMAT)),
-    )
+    """Trade time read as UTC, or null when it is not in the quote format.
+
+    Times to the second, as live quotes have them, are also in Spark's own format, which is read much faster.
+    """
+    parsed = F.when(F.length(raw) == 20, raw.try_cast(T.TimestampType())).otherwise(F.try_to_timestamp(raw, F.lit(TRADE_TIME_FORMAT)))
+    return F.when(F.regexp_like(raw, F.lit(TRADE_TIME_TEXT)), parsed)
 
 
 def utc_date(ts: Column) -> Column:

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickstream.functions.quotes import (array_elements, first_quote, format_trade_minute,
-                                         format_trade_second, parse_price, parse_trade_time,
-                                         quote_array, utf8_text, utc_date)
+from tickstream.functions.quotes import (array_elements, decimal_number, finite, first_quote, format_trade_minute,
+                                         format_trade_second, parse_trade_time, quote_array, utf8_text, utc_date)
 from tickstream.schemas import QUOTE_FIELDS, QUOTE_STRUCT, RECORD_ID, TICK_STRUCT
 from tickstream.sources.topics import distinct_records
 
@@ -27,27 +26,30 @@ HISTORY_REASONS = [BAD_ENVELOPE, BAD_PRICE, MISSING_SYMBOL, BAD_TIME]
 AVERAGE_REASONS = [BAD_ENVELOPE, BAD_PRICE]
 
 
-def inspect_quotes(messages: DataFrame, fields: T.StructType = TICK_STRUCT, count: bool = False) -> DataFrame:
-    """Decode each record once: the first quote ``q`` with the given ``fields`` and, with ``count``, the array's size ``elements``.
+def inspect_quotes(messages: DataFrame, fields: T.StructType = TICK_STRUCT, count: bool = False, price: bool = False) -> DataFrame:
+    """Decode each record once: the first quote ``q`` with the given ``fields``.
 
-    The parse sits in a generator, so later filters on its fields read the
-    generated columns instead of parsing the JSON a second time.
+    With ``count``, the array's size ``elements`` is added, with ``price`` the quote's ``price`` as a number.
+    The results pass through a generator, so later filters read the generated columns instead of
+    parsing the JSON or the price a second time. The JSON is parsed before it, so that Spark can compile the rest.
     """
     cols = messages.columns
+    text, typed, q = F.col("_text"), F.col("_typed"), F.col("_q")
     decoded = (messages.select(*cols, utf8_text(F.col("value")).alias("_text"))
-               .select(*cols, "_text", quote_array(F.col("_text"), fields).alias("_typed")))
-    text, typed = F.col("_text"), F.col("_typed")
-    parsed = F.struct(first_quote(text, typed, fields).alias("q"), *[array_elements(text).alias("elements")] * count)
+               .select(*cols, "_text", quote_array(text, fields).alias("_typed"))
+               .select(*cols, first_quote(text, typed, fields).alias("_q"), *[array_elements(text).alias("_elements")] * count))
+    if price:
+        decoded = decoded.withColumn("_number", decimal_number(q["LastTradePrice"]))
+    parsed = F.struct(q.alias("q"), *[F.col("_elements").alias("elements")] * count, *[finite(F.col("_number")).alias("price")] * price)
     return decoded.select(*cols, F.inline_outer(F.array(parsed)))
 
 
-def with_tick_fields(inspected: DataFrame) -> DataFrame:
-    """Add ``usable``, ``symbol``, ``price`` and ``trade_time`` to inspected records."""
+def tick_fields(messages: DataFrame) -> DataFrame:
+    """Every record with ``usable``, ``symbol``, ``price`` and ``trade_time`` of its first quote."""
     q = F.col("q")
-    return (inspected
+    return (inspect_quotes(messages, price=True)
             .withColumn("usable", q.isNotNull())
             .withColumn("symbol", q["StockSymbol"])
-            .withColumn("price", parse_price(q["LastTradePrice"]))
             .withColumn("trade_time", parse_trade_time(q["LastTradeDateTime"])))
 
 
@@ -67,7 +69,7 @@ def reject_reason(checks: list[str] = HISTORY_REASONS) -> Column:
 
 def checked_quotes(messages: DataFrame, checks: list[str] = HISTORY_REASONS) -> DataFrame:
     """Every record with its tick fields and ``reject_reason`` (null when valid)."""
-    return with_tick_fields(inspect_quotes(messages)).withColumn("reject_reason", reject_reason(checks))
+    return tick_fields(messages).withColumn("reject_reason", reject_reason(checks))
 
 
 def split_fields(checked: DataFrame) -> DataFrame:
@@ -89,7 +91,7 @@ def to_ticks(messages: DataFrame, distinct: bool = True) -> DataFrame:
     Copies of a record are collapsed after the projection, so the shuffle
     carries narrow tick rows rather than raw message bytes.
     """
-    ticks = (with_tick_fields(inspect_quotes(messages))
+    ticks = (tick_fields(messages)
              .filter(F.col("usable"))
              .select(*RECORD_ID, F.col("timestamp").alias("ts"), "symbol", "price", "trade_time"))
     return distinct_records(ticks) if distinct else ticks

@@ -61,6 +61,13 @@ def test_prices_are_read_once_and_json_before_the_generator(spark, plan):
     assert not [line for line in priced.splitlines() if "Generate inline" in line and "from_json" in line]
 
 
+def test_samples_are_averaged_where_they_are(spark, tmp_path, plan):
+    store(spark, tmp_path, 3)
+    commands(spark, GOLDEN_COMMANDS).write.parquet(f"{tmp_path}/watch_commands.parquet")
+    above, _ = plan(watchlist.sampled_symbol_average(spark, str(tmp_path))).split("Generate explode", 1)
+    assert "HashAggregate" in above and "Exchange" not in above
+
+
 def test_a_quote_is_encoded_once_for_all_its_polls(spark, plan):
     stretches = spark.createDataFrame([("A", 500_000, 3, 5, 1.5, at(0))], "symbol string, phase long, lo long, hi long, price double, trade_time timestamp")
     records = feed_records(stretches)

@@ -3,13 +3,15 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from builders import GOLDEN_COMMANDS, at, commands, messages, short_quote
 from tickstream.operators.quotes import to_ticks
 from tickstream.plans import watchlist
+from tickstream.schemas import COMMAND_SCHEMA
 from tickstream.sources.topics import count_copies, distinct_records, read_topic
 from tickstream.streaming import sinks
-from tickstream.streaming.poller import feed_records
+from tickstream.streaming.poller import decoded_events, feed_records
 from tickstream.streaming.runs import StreamSource
 
 
@@ -77,6 +79,14 @@ def test_a_quote_is_encoded_once_for_all_its_polls(spark, plan):
     assert "StructsToJson" not in above and "StructsToJson" in below
 
 
+def test_the_poller_keeps_decoded_quotes_and_no_messages(spark):
+    events = messages(spark, [(0, 1.0, short_quote("A", 10)), (1, 2.0, b"no quote")]).withColumn("command", F.lit(None).cast(COMMAND_SCHEMA))
+    kept = decoded_events(events)
+    assert "value" not in kept.columns
+    # A record without a quote still moves the clock.
+    assert {(r.ts, r.symbol, r.price) for r in kept.collect()} == {(at(1.0), "A", 10.0), (at(2.0), None, None)}
+
+
 def test_a_large_period_can_fill_several_tasks(spark, plan):
     spark.conf.set("spark.sql.adaptive.enabled", "true")  # only adaptive execution can split partitions
     rows = spark.range(100).selectExpr("id", "id % 10 as period")

@@ -12,7 +12,8 @@ from tickstream.schemas import COMMAND_SCHEMA
 from tickstream.sources.topics import count_copies, distinct_records, read_topic
 from tickstream.streaming import sinks
 from tickstream.streaming.poller import decoded_events, feed_records
-from tickstream.streaming.runs import StreamSource
+from tickstream.streaming.jobs import read_window_results
+from tickstream.streaming.runs import JobRun, StreamSource
 
 
 @pytest.fixture
@@ -91,3 +92,15 @@ def test_a_large_period_can_fill_several_tasks(spark, plan):
     spark.conf.set("spark.sql.adaptive.enabled", "true")  # only adaptive execution can split partitions
     rows = spark.range(100).selectExpr("id", "id % 10 as period")
     assert "REBALANCE" in plan(sinks.gather_periods(rows, 10))
+
+
+def test_windows_of_one_batch_need_no_search_for_their_latest_update(spark, tmp_path, plan):
+    schema = "window_start timestamp, symbol string, n long, average double"
+    run = JobRun(outputs={"results": f"{tmp_path}/results"}, schemas={"results": schema})
+    run.write("results", spark.createDataFrame([(at(0), "A", 1, 1.0), (at(5), None, 1, 4.0)], schema), 0)
+    once = read_window_results(spark, run)
+    assert "Window " not in plan(once) and "Exchange" not in plan(once)
+    assert {(r.symbol, r.n) for r in once.collect()} == {("A", 1), (None, 1)}
+    run.write("results", spark.createDataFrame([(at(0), "A", 2, 2.0)], schema), 1)
+    twice = read_window_results(spark, run)
+    assert {(r.symbol, r.n) for r in twice.collect()} == {("A", 2), (None, 1)} and twice.columns == once.columns
